@@ -62,14 +62,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, path: str, name: str,
+def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of Parquet files of raw table ``name`` under ``path``.
+    """Streaming scan of table ``name`` in ``folder``.
 
-    ``path`` is a folder (or file) that upstream collectors append to; new
-    files become new micro-batches. The declared schema avoids inference.
+    Files of the table are those named ``<name>*.parquet`` directly in the
+    folder; a collector adds new files there and each new file enters a
+    micro-batch. The declared schema avoids inference.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(folder)

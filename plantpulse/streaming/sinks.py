@@ -1,0 +1,79 @@
+"""Keyed Parquet tables with upsert-by-key semantics.
+
+Without a transactional table format on the classpath, a keyed table is a
+folder of versions: each micro-batch (or merge) writes its rows to
+``version=<n>``, overwriting that one folder, so a replayed batch rewrites
+the same files instead of adding rows. Readers resolve every key to its
+winning row with ``max_by`` over the table's ordering columns: a
+combining aggregation, so resolution scales with the table and never
+gathers one key's rows in a task. ``compact`` folds all versions into one.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plantpulse.operators.keyed import latest_per_key
+
+VERSION = "version"
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A keyed table at ``path``; the row greatest in ``order`` wins per key.
+
+    ``order`` may name the ``version`` column, making the latest write win.
+    """
+
+    path: str
+    key: tuple[str, ...]
+    order: tuple[str, ...]
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/{VERSION}={int(version):020d}"
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Write ``rows`` as version ``version``; rewriting a version replaces it.
+
+        A failed write raises, failing the calling micro-batch.
+        """
+        rows.write.mode("overwrite").parquet(self.version_path(version))
+
+    def raw(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+    def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
+        """The resolved table: one row per key with the winning values."""
+        raw = self.raw(spark)
+        values = [c for c in (columns or raw.columns) if c not in self.key and c != VERSION]
+        extra = [c for c in self.order if c not in values and c != VERSION]
+        resolved = latest_per_key(raw, list(self.key), list(self.order), values + extra)
+        return resolved.select(*self.key, *values)
+
+    def compact(self, spark: SparkSession, version: int) -> None:
+        """Fold all versions into one new version holding the resolved rows.
+
+        Earlier version folders can then be removed by the table's owner.
+        """
+        raw = self.raw(spark)
+        cols = [c for c in raw.columns if c != VERSION]
+        values = [c for c in cols if c not in self.key]
+        resolved = latest_per_key(raw, list(self.key), list(self.order), values)
+        resolved.select(*cols).write.mode("overwrite").parquet(self.version_path(version))
+
+
+def non_empty(df: DataFrame) -> bool:
+    """True when a micro-batch has rows (empty batches write nothing)."""
+    return not df.isEmpty()
+
+
+def max_version(spark: SparkSession, table: KeyedTable) -> int:
+    """Highest version written so far, -1 for an empty table."""
+    try:
+        row = table.raw(spark).agg(F.max(VERSION)).first()
+    except Exception:
+        return -1
+    return -1 if row is None or row[0] is None else int(row[0])
