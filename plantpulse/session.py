@@ -66,3 +66,31 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused sub-folder of :func:`shared_dir` for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Needed only by code that runs Python on executors (the polling data
+    source); all other jobs are JVM-side column expressions. The archive is
+    built once per driver process and handed to Spark, which distributes it.
+    """
+    import os
+    import zipfile
+
+    app_id = spark.sparkContext.applicationId
+    if app_id in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="plantpulse-code-"), "plantpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app_id)

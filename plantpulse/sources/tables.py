@@ -66,11 +66,12 @@ def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of table ``name`` in ``folder``.
 
-    Files of the table are those named ``<name>*.parquet`` directly in the
-    folder; a collector adds new files there and each new file enters a
-    micro-batch. The declared schema avoids inference.
+    The table's data are the paths matching ``<folder>/<name>*.parquet``:
+    a single file, or folders of part files that collectors add over time
+    (for example ``machine_polls-000042.parquet/``). Each newly seen file
+    enters a micro-batch; the declared schema avoids inference.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
