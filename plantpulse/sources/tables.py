@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from plantpulse.session import apply_runtime_conf
+
 # One row per GET of one machine endpoint.
 MACHINE_POLLS_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -58,7 +60,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch scan of one raw table with its declared schema."""
+    """Batch scan of one raw table with its declared schema.
+
+    Also pins the session settings the jobs rely on (UTC time zone,
+    adaptive execution), whoever created the session.
+    """
+    apply_runtime_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
@@ -71,6 +78,7 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     (for example ``machine_polls-000042.parquet/``). Each newly seen file
     enters a micro-batch; the declared schema avoids inference.
     """
+    apply_runtime_conf(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
