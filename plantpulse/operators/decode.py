@@ -42,6 +42,18 @@ def _json_object(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, {"mode": "PERMISSIVE"})
 
 
+def _parse_once(polls: DataFrame, schema: str) -> DataFrame:
+    """Add ``_j``, the body parsed with ``schema``, computed exactly once per row.
+
+    The parsed struct is produced by a one-element ``explode``: filters on
+    fields derived from it (such as ``reason IS NULL``) then stay above the
+    parse. Were it a plain projection, predicate push-down would substitute
+    ``from_json`` into every field the filter touches and parse each body
+    many times over.
+    """
+    return polls.select("*", F.explode(F.array(_json_object(F.col("body"), schema))).alias("_j"))
+
+
 def _is_object(body: Column, parsed: Column) -> Column:
     return body.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
 
@@ -55,8 +67,7 @@ def classify_machine_polls(polls: DataFrame) -> DataFrame:
     ``current_alert`` is kept when it is a finite number; text attributes are
     kept exactly as sent.
     """
-    j = _json_object(F.col("body"), MACHINE_BODY_SCHEMA)
-    parsed = polls.withColumn("_j", j)
+    parsed = _parse_once(polls, MACHINE_BODY_SCHEMA)
     current = finite_double(F.col("_j.current"))
     reading_time = parse_iso_timestamp(F.col("_j.timestamp"))
     machine_id = last_path_segment(F.col("url"))
@@ -115,11 +126,9 @@ def reading_minutes(polls: DataFrame) -> DataFrame:
     Covers polls with status 200 whose body is a JSON object with a string
     ``timestamp``; unparseable text yields NULL times rather than dropping.
     """
-    j = _json_object(F.col("body"), MACHINE_BODY_SCHEMA)
     has_text = F.col("body").rlike(r'"timestamp"\s*:\s*"')
     rows = (
-        polls.where(F.col("status") == 200)
-        .select("poll_id", "body", j.alias("_j"))
+        _parse_once(polls.where(F.col("status") == 200).select("poll_id", "body"), MACHINE_BODY_SCHEMA)
         .where(_is_object(F.col("body"), F.col("_j")) & F.col("_j.timestamp").isNotNull() & has_text)
         .select("poll_id", F.col("_j.timestamp").alias("timestamp_text"))
         .dropDuplicates(["poll_id"])
@@ -144,7 +153,7 @@ def classify_env_polls(polls: DataFrame) -> DataFrame:
     number), ``time`` (the humidity pair's time unparseable). The reading time
     of a poll is the humidity pair's time; the other times are ignored.
     """
-    parsed = polls.withColumn("_j", _json_object(F.col("body"), ENV_BODY_SCHEMA))
+    parsed = _parse_once(polls, ENV_BODY_SCHEMA)
     h, p, t = F.col("_j.humidity"), F.col("_j.pressure"), F.col("_j.temperature")
     humidity = finite_double(F.get(h, 1))
     pressure = finite_double(F.get(p, 1))

@@ -46,6 +46,20 @@ EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Column each table is spread on when it arrives as a few large row groups.
+SPREAD_KEYS = {
+    "machine_polls": "poll_id",
+    "catalog_polls": "sweep_id",
+    "env_polls": "poll_id",
+    "export_lines": "line_id",
+}
+# Inputs of at most this many files and bytes count as small: their scan
+# parallelism is bounded by a handful of row groups, so they are spread over
+# the cluster's cores before CPU-heavy parsing. Larger inputs already scan
+# in parallel and are never reshuffled.
+SPREAD_MAX_FILES = 16
+SPREAD_MAX_BYTES = 1 << 30
+
 SCHEMAS = {
     "machine_polls": MACHINE_POLLS_SCHEMA,
     "catalog_polls": CATALOG_POLLS_SCHEMA,
@@ -66,7 +80,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     adaptive execution), whoever created the session.
     """
     apply_runtime_conf(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread_small_input(spark, df, SPREAD_KEYS.get(name))
+
+
+def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in files:
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small_input(spark: SparkSession, df: DataFrame, key: str | None) -> DataFrame:
+    """Hash-spread a small input on ``key`` over the default parallelism.
+
+    Partitioning on the table's id also satisfies the later
+    de-duplication by id, so that step needs no further exchange.
+    """
+    files = df.inputFiles()
+    if not files or len(files) > SPREAD_MAX_FILES or _total_bytes(spark, files) > SPREAD_MAX_BYTES:
+        return df
+    parts = spark.sparkContext.defaultParallelism
+    return df.repartition(parts, key) if key else df.repartition(parts)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
