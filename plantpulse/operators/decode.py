@@ -195,3 +195,92 @@ def env_rejects(polls: DataFrame) -> DataFrame:
         .select("poll_id", "fetched_at", "status", "body", "reason")
         .dropDuplicates(["poll_id"])
     )
+
+
+# Reference SQL (DuckDB) stating the same decoding over the raw
+# ``machine_polls`` view: every row with its machine id, decoded fields and
+# reject reason (NULL when accepted). Queries build on it as a CTE.
+CLASSIFIED_MACHINE_POLLS_SQL = r"""
+SELECT poll_id, url, fetched_at, status, body, machine_id, reading_time, current, current_alert,
+       location, name, state, type,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'status'
+            WHEN jb IS NULL OR json_type(jb) <> 'OBJECT' THEN 'body'
+            WHEN current IS NULL THEN 'current'
+            WHEN reading_time IS NULL THEN 'timestamp'
+            WHEN machine_id IS NULL THEN 'machine_id' END AS reason
+FROM (
+  SELECT *,
+         CASE WHEN cur_num IS NOT NULL AND isfinite(cur_num) THEN cur_num END AS current,
+         CASE WHEN alert_num IS NOT NULL AND isfinite(alert_num) THEN alert_num END AS current_alert,
+         CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                   AND epoch_us(TRY_CAST(ts_text AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(ts_text AS TIMESTAMPTZ) END AS reading_time
+  FROM (
+    SELECT poll_id, url, fetched_at, status, body, jb,
+           NULLIF(regexp_extract(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)', 1),
+                                 '([^/]+)/*$', 1), '') AS machine_id,
+           TRY_CAST(json_extract_string(jb, '$.current') AS DOUBLE) AS cur_num,
+           TRY_CAST(json_extract_string(jb, '$.current_alert') AS DOUBLE) AS alert_num,
+           json_extract_string(jb, '$.timestamp') AS ts_text,
+           json_extract_string(jb, '$.location') AS location,
+           json_extract_string(jb, '$.name') AS name,
+           json_extract_string(jb, '$.state') AS state,
+           json_extract_string(jb, '$.type') AS type
+    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS jb FROM machine_polls) raw
+  ) fields
+) typed
+"""
+
+# Accepted readings, one row per poll id (DuckDB).
+ACCEPTED_READINGS_SQL = f"""
+SELECT poll_id, machine_id, fetched_at, reading_time, current, current_alert, location, name, state, type
+FROM ({CLASSIFIED_MACHINE_POLLS_SQL}) c WHERE reason IS NULL
+"""
+
+# Rejected polls with their first failing check (DuckDB).
+MACHINE_REJECTS_SQL = f"""
+SELECT poll_id, url, fetched_at, status, body, reason
+FROM ({CLASSIFIED_MACHINE_POLLS_SQL}) c WHERE reason IS NOT NULL
+"""
+
+# Sensor polls with decoded values and reject reason (DuckDB).
+CLASSIFIED_ENV_POLLS_SQL = r"""
+SELECT poll_id, fetched_at, status, body, readtime, humidity, pressure, temperature,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'status'
+            WHEN jb IS NULL OR json_type(jb) <> 'OBJECT' THEN 'body'
+            WHEN NOT (coalesce(json_type(jb, '$.humidity') = 'ARRAY' AND json_array_length(jb, '$.humidity') >= 2, false)
+                  AND coalesce(json_type(jb, '$.pressure') = 'ARRAY' AND json_array_length(jb, '$.pressure') >= 2, false)
+                  AND coalesce(json_type(jb, '$.temperature') = 'ARRAY' AND json_array_length(jb, '$.temperature') >= 2, false))
+                 THEN 'missing'
+            WHEN humidity IS NULL OR pressure IS NULL OR temperature IS NULL THEN 'value'
+            WHEN readtime IS NULL THEN 'time' END AS reason
+FROM (
+  SELECT *,
+         CASE WHEN isfinite(h) THEN h END AS humidity,
+         CASE WHEN isfinite(p) THEN p END AS pressure,
+         CASE WHEN isfinite(t) THEN t END AS temperature,
+         CASE WHEN regexp_full_match(ht, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                   AND epoch_us(TRY_CAST(ht AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(ht AS TIMESTAMPTZ) END AS readtime
+  FROM (
+    SELECT poll_id, fetched_at, status, body, jb,
+           TRY_CAST(json_extract_string(jb, '$.humidity[1]') AS DOUBLE) AS h,
+           TRY_CAST(json_extract_string(jb, '$.pressure[1]') AS DOUBLE) AS p,
+           TRY_CAST(json_extract_string(jb, '$.temperature[1]') AS DOUBLE) AS t,
+           json_extract_string(jb, '$.humidity[0]') AS ht
+    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS jb FROM env_polls) raw
+  ) fields
+) typed
+"""
+
+# Accepted sensor polls, one row per poll id (DuckDB).
+ACCEPTED_ENV_SQL = f"""
+SELECT poll_id, fetched_at, readtime, humidity, pressure, temperature
+FROM ({CLASSIFIED_ENV_POLLS_SQL}) c WHERE reason IS NULL
+"""
+
+# Sensor polls failing validation (DuckDB).
+ENV_REJECTS_SQL = f"""
+SELECT poll_id, fetched_at, status, body, reason
+FROM ({CLASSIFIED_ENV_POLLS_SQL}) c WHERE reason IS NOT NULL
+"""

@@ -58,3 +58,78 @@ def machine_catalog(spark: SparkSession, folder: str, root: str = catalog.DEFAUL
 def catalog_changes(spark: SparkSession, folder: str, root: str = catalog.DEFAULT_API_ROOT) -> DataFrame:
     """Machines added or removed between consecutive good catalog fetches."""
     return catalog.catalog_changes(read_table(spark, folder, "catalog_polls"), root)
+
+
+# Reference SQL (DuckDB, raw tables as views) stating each job's result.
+DECODE_ENVIRONMENT_PAYLOADS_SQL = decode.ACCEPTED_ENV_SQL
+ENVIRONMENT_REJECTS_SQL = decode.ENV_REJECTS_SQL
+
+ENV_DATA_SQL = f"""
+SELECT readtime, pressure, temperature, humidity FROM ({decode.ACCEPTED_ENV_SQL}) e
+QUALIFY row_number() OVER (PARTITION BY readtime ORDER BY fetched_at DESC, poll_id DESC) = 1
+"""
+
+ENVIRONMENT_HOURLY_SUMMARY_SQL = f"""
+SELECT date_trunc('hour', readtime) AS hour, count(*) AS n_minutes,
+       min(temperature) AS min_temperature, avg(temperature) AS avg_temperature, max(temperature) AS max_temperature,
+       min(pressure) AS min_pressure, avg(pressure) AS avg_pressure, max(pressure) AS max_pressure,
+       min(humidity) AS min_humidity, avg(humidity) AS avg_humidity, max(humidity) AS max_humidity
+FROM ({ENV_DATA_SQL}) e GROUP BY ALL
+"""
+
+ENVIRONMENT_REVISIONS_SQL = f"""
+WITH e AS ({decode.ACCEPTED_ENV_SQL})
+SELECT readtime, count(*) AS n_polls, count(DISTINCT (humidity, pressure, temperature)) AS n_versions,
+       arg_min(pressure, (fetched_at, poll_id)) AS first_pressure,
+       arg_max(pressure, (fetched_at, poll_id)) AS final_pressure,
+       arg_min(temperature, (fetched_at, poll_id)) AS first_temperature,
+       arg_max(temperature, (fetched_at, poll_id)) AS final_temperature
+FROM e GROUP BY readtime HAVING count(DISTINCT (humidity, pressure, temperature)) > 1
+"""
+
+ENVIRONMENT_MINUTE_GAPS_SQL = f"""
+WITH r AS ({decode.ACCEPTED_READINGS_SQL}), env AS ({ENV_DATA_SQL})
+SELECT date_trunc('minute', reading_time) AS minute, count(*) AS n_readings,
+       count(DISTINCT machine_id) AS n_machines
+FROM r WHERE date_trunc('minute', reading_time) NOT IN (SELECT readtime FROM env)
+GROUP BY ALL
+"""
+
+STREAM_ENVIRONMENT_LATEST_SQL = f"""
+SELECT date_trunc('hour', readtime) AS hour, readtime, pressure, temperature, humidity
+FROM ({decode.ACCEPTED_ENV_SQL}) e
+QUALIFY row_number() OVER (PARTITION BY date_trunc('hour', readtime)
+                           ORDER BY readtime DESC, fetched_at DESC, poll_id DESC) = 1
+"""
+
+_CATALOG_MEMBERS = r"""
+good AS (
+  SELECT sweep_id, fetched_at, CAST(body AS JSON) AS j FROM catalog_polls
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+members AS (
+  SELECT sweep_id, fetched_at, url,
+         NULLIF(regexp_extract(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)', 1),
+                               '([^/]+)/*$', 1), '') AS machine_id
+  FROM (SELECT sweep_id, fetched_at,
+               regexp_replace(replace(unnest(CAST(j AS VARCHAR[])), '$API_ROOT',
+                                      'https://api.plant-telemetry.example/api/v1'), '^\s+|\s+$', '', 'g') AS url
+        FROM good) u)"""
+
+MACHINE_CATALOG_SQL = f"""
+WITH {_CATALOG_MEMBERS}
+SELECT machine_id, arg_max(url, (fetched_at, sweep_id)) AS url, min(fetched_at) AS first_listed,
+       max(fetched_at) AS last_listed, count(DISTINCT sweep_id) AS n_fetches
+FROM members WHERE machine_id IS NOT NULL GROUP BY machine_id
+"""
+
+CATALOG_CHANGES_SQL = f"""
+WITH {_CATALOG_MEMBERS},
+fetches AS (SELECT DISTINCT sweep_id, fetched_at FROM good),
+pairs AS (SELECT sweep_id, fetched_at, lag(sweep_id) OVER (ORDER BY fetched_at, sweep_id) AS prev FROM fetches),
+sets AS (SELECT DISTINCT sweep_id, machine_id FROM members WHERE machine_id IS NOT NULL)
+SELECT p.sweep_id, p.fetched_at, s.machine_id, 'added' AS change FROM pairs p JOIN sets s ON s.sweep_id = p.sweep_id
+WHERE p.prev IS NOT NULL AND s.machine_id NOT IN (SELECT machine_id FROM sets WHERE sweep_id = p.prev)
+UNION ALL
+SELECT p.sweep_id, p.fetched_at, s.machine_id, 'removed' FROM pairs p JOIN sets s ON s.sweep_id = p.prev
+WHERE s.machine_id NOT IN (SELECT machine_id FROM sets WHERE sweep_id = p.sweep_id)
+"""

@@ -43,3 +43,45 @@ def correlate_current_environment(spark: SparkSession, folder: str) -> DataFrame
     aligned = align.minute_join(machines, env)
     kept = aligned.where((F.col("current") > 0) & F.col("type").isin(*align.MACHINE_TYPES))
     return align.correlations(kept, ["type"])
+
+
+# Reference SQL (DuckDB, raw tables as views) stating each job's result.
+CSV_ENVIRONMENT_SCAN_SQL = r"""
+WITH l AS (SELECT line_id, file, line_no, regexp_replace(line, '\r$', '') AS text FROM export_lines
+           WHERE file LIKE '%/env_data.csv'),
+h AS (SELECT file, list_transform(string_split(text, ','), lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) AS names
+      FROM l WHERE line_no = 1),
+d AS (SELECT l.line_id, l.file, string_split(l.text, ',') AS f, h.names FROM l LEFT JOIN h USING (file)
+      WHERE l.line_no <> 1 AND l.text <> ''),
+v AS (SELECT line_id, file,
+             regexp_replace(f[list_position(names, 'readtime')], '^\s+|\s+$', '', 'g') AS rt,
+             trim(f[list_position(names, 'humidity')]) AS h, trim(f[list_position(names, 'pressure')]) AS p,
+             trim(f[list_position(names, 'temperature')]) AS t FROM d)
+SELECT line_id, file,
+       CASE WHEN regexp_full_match(rt, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                 AND epoch_us(TRY_CAST(rt AS TIMESTAMPTZ)) <> 0 THEN TRY_CAST(rt AS TIMESTAMPTZ) END AS readtime,
+       CASE WHEN regexp_full_match(h, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(h AS DOUBLE) END AS humidity,
+       CASE WHEN regexp_full_match(p, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(p AS DOUBLE) END AS pressure,
+       CASE WHEN regexp_full_match(t, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(t AS DOUBLE) END AS temperature
+FROM v
+"""
+
+TRAINING_FILE_PARSE_SQL = r"""
+WITH l AS (SELECT line_id, file, line_no, regexp_replace(line, '\r$', '') AS text FROM export_lines
+           WHERE regexp_matches(file, '/(lathe|mill|saw|laser)\.csv$')),
+h AS (SELECT file, lower(text) AS header FROM l WHERE line_no = 1),
+k AS (SELECT l.line_id, regexp_extract(l.file, '([^/]+)\.csv$', 1) AS type, string_split(l.text, ',') AS f
+      FROM l LEFT JOIN h USING (file) WHERE l.text <> '' AND lower(l.text) IS DISTINCT FROM h.header),
+v AS (SELECT line_id, type, len(f) AS n,
+             list_transform(f[1:4], lambda x: CASE WHEN regexp_full_match(trim(x), '[+-]?(\d+(\.\d*)?|\.\d+)')
+                                         THEN CAST(trim(x) AS DOUBLE) END) AS x FROM k)
+SELECT line_id, type, x[1] AS current, x[2] AS temperature, x[3] AS pressure, x[4] AS humidity
+FROM v WHERE n = 5 AND x[1] IS NOT NULL AND x[2] IS NOT NULL AND x[3] IS NOT NULL AND x[4] IS NOT NULL
+"""
+
+NORMALIZED_FEATURES_SQL = f"""
+SELECT line_id, type, current AS label,
+       CASE WHEN nrm > 0 THEN [temperature / nrm, pressure / nrm, humidity / nrm] ELSE [0.0, 0.0, 0.0] END AS features
+FROM (SELECT *, sqrt(temperature * temperature + pressure * pressure + humidity * humidity) AS nrm
+      FROM ({TRAINING_FILE_PARSE_SQL}) t) n
+"""

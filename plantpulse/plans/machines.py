@@ -88,3 +88,120 @@ def latest_machine_reading(spark: SparkSession, folder: str) -> DataFrame:
     latest = F.max_by(F.struct(*values), F.struct("reading_time", "fetched_at", "poll_id")).alias("_w")
     return rows.groupBy("machine_id").agg(latest, F.count("*").alias("n_readings")).select(
         "machine_id", *[F.col(f"_w.{c}").alias(c) for c in values], "n_readings")
+
+
+# Reference SQL (DuckDB, raw tables as views) stating each job's result.
+_READINGS = f"readings AS ({decode.ACCEPTED_READINGS_SQL})"
+_TRAILING = """
+averaged AS (
+  SELECT *, avg(current) OVER w AS avg_current, count(current) OVER w AS n_window
+  FROM readings
+  WINDOW w AS (PARTITION BY machine_id ORDER BY CAST(floor(epoch_us(reading_time) / 1000000) AS BIGINT)
+               RANGE BETWEEN 59 PRECEDING AND CURRENT ROW))"""
+
+DECODE_MACHINE_PAYLOADS_SQL = decode.ACCEPTED_READINGS_SQL
+PAYLOAD_REJECTS_SQL = decode.MACHINE_REJECTS_SQL
+
+READING_MINUTES_SQL = r"""
+SELECT poll_id, t AS timestamp_text, rt AS reading_time, date_trunc('minute', rt) AS minute
+FROM (
+  SELECT poll_id, t,
+         CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                   AND epoch_us(TRY_CAST(t AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(t AS TIMESTAMPTZ) END AS rt
+  FROM (
+    SELECT poll_id, json_extract_string(jb, '$.timestamp') AS t
+    FROM (SELECT DISTINCT poll_id, CASE WHEN json_valid(body) THEN body END AS jb
+          FROM machine_polls WHERE status = 200) p
+    WHERE jb IS NOT NULL AND json_type(jb) = 'OBJECT' AND json_type(jb, '$.timestamp') = 'VARCHAR'
+  ) s
+) x
+"""
+
+ALARM_FILTER_SQL = f"""
+WITH {_READINGS}
+SELECT poll_id, machine_id, reading_time, current, current_alert, current - current_alert AS excess
+FROM readings WHERE current > current_alert
+"""
+
+MACHINE_AVERAGE_SQL = f"""
+WITH {_READINGS}
+SELECT machine_id, count(*) AS n, avg(current) AS avg_current, max(current) AS max_current
+FROM readings GROUP BY machine_id
+"""
+
+TRAILING_AVERAGE_SQL = f"""
+WITH {_READINGS}, {_TRAILING}
+SELECT poll_id, machine_id, reading_time, current, avg_current, n_window FROM averaged
+"""
+
+ALARMS_WITH_AVERAGE_SQL = f"""
+WITH {_READINGS}, {_TRAILING}
+SELECT poll_id, machine_id, reading_time, current, current_alert, type, avg_current
+FROM averaged WHERE current > current_alert
+"""
+
+ALARM_MOVING_AVERAGE_SQL = f"""
+WITH {_READINGS}, {_TRAILING}
+SELECT machine_id, reading_time, current, current_alert, location, name, state, type, avg_current
+FROM averaged WHERE current > current_alert
+QUALIFY row_number() OVER (PARTITION BY machine_id, reading_time ORDER BY fetched_at DESC, poll_id DESC) = 1
+"""
+
+ALARM_COUNTS_BY_MACHINE_HOUR_SQL = f"""
+WITH {_READINGS}
+SELECT machine_id, date_trunc('hour', reading_time) AS hour, count(*) AS n_readings,
+       count(*) FILTER (WHERE current > current_alert) AS n_alarms, avg(current) AS avg_current
+FROM readings GROUP BY ALL
+"""
+
+STREAM_ALARM_COUNTS_SQL = f"""
+WITH {_READINGS}
+SELECT machine_id, date_trunc('hour', reading_time) AS hour, count(*) AS n_alarms,
+       max(current - current_alert) AS max_excess, max(reading_time) AS last_alarm
+FROM readings WHERE current > current_alert GROUP BY ALL
+"""
+
+ALARM_RATE_BY_TYPE_LOCATION_SQL = rf"""
+WITH {_READINGS}
+SELECT lower(regexp_replace(type, '^\s+|\s+$', '', 'g')) AS type,
+       regexp_replace(location, '^\s+|\s+$', '', 'g') AS location,
+       count(*) AS n_working, count(*) FILTER (WHERE current > current_alert) AS n_alarms,
+       count(*) FILTER (WHERE current > current_alert) / count(*) AS alarm_rate
+FROM readings WHERE state = 'working' GROUP BY ALL
+"""
+
+MACHINE_DATA_SQL = f"""
+WITH {_READINGS}
+SELECT machine_id, reading_time, current, current_alert, location, name, state, type
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY machine_id, reading_time ORDER BY fetched_at DESC, poll_id DESC) = 1
+"""
+
+MACHINE_UTILISATION_DAILY_SQL = f"""
+WITH md AS ({MACHINE_DATA_SQL})
+SELECT machine_id, CAST(reading_time AS DATE) AS day, count(*) AS n_readings,
+       count(*) FILTER (WHERE state = 'working') AS n_working,
+       count(*) FILTER (WHERE state = 'idle') AS n_idle,
+       count(*) FILTER (WHERE state IS NULL OR state NOT IN ('working', 'idle')) AS n_other,
+       count(*) FILTER (WHERE state = 'working') / count(*) AS working_share
+FROM md GROUP BY ALL
+"""
+
+LATEST_MACHINE_READING_SQL = f"""
+WITH {_READINGS}
+SELECT machine_id, reading_time, fetched_at, current, current_alert, state, type,
+       count(*) OVER (PARTITION BY machine_id) AS n_readings
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY machine_id ORDER BY reading_time DESC, fetched_at DESC, poll_id DESC) = 1
+"""
+
+STREAM_SLIDING_AVERAGE_SQL = f"""
+WITH {_READINGS},
+ticks AS (SELECT machine_id, CAST(floor(epoch_us(reading_time) / 1000000) AS BIGINT) AS t, current FROM readings),
+starts AS (SELECT DISTINCT machine_id, unnest(range(t - 59, t + 1)) AS s FROM ticks)
+SELECT s.machine_id, make_timestamp(s.s * 1000000) AS window_start,
+       make_timestamp((s.s + 60) * 1000000) AS window_end, count(*) AS n, avg(current) AS avg_current
+FROM starts s JOIN ticks k ON k.machine_id = s.machine_id AND k.t BETWEEN s.s AND s.s + 59
+GROUP BY ALL
+"""
