@@ -36,6 +36,13 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
+def floor_div(value: Column, divisor: int) -> Column:
+    """Integer floor division of a long column by a positive constant."""
+    d = F.lit(divisor)
+    return ((value - F.pmod(value, d)) / d).cast("long")
+
+
 def tick_of(ts: Column, slide_micros: int) -> Column:
-    """Index of the slide interval holding ``ts``: floor(epoch micros / slide)."""
-    return F.floor(F.unix_micros(ts) / F.lit(slide_micros)).cast("long")
+    """Index of the slide interval holding ``ts``: floor(epoch micros / slide),
+    in exact integer arithmetic."""
+    return floor_div(F.unix_micros(ts), slide_micros)
