@@ -6,7 +6,7 @@ the session time zone set to UTC. Each statement lives beside its job.
 
 from __future__ import annotations
 
-from plantpulse.plans import analysis, environment, exports, machines
+from plantpulse.plans import analysis, environment, exports, machines, models
 
 
 def oracle_queries() -> dict[str, str]:
@@ -54,4 +54,14 @@ def oracle_queries() -> dict[str, str]:
         "csv_environment_scan": exports.CSV_ENVIRONMENT_SCAN_SQL,
         "training_file_parse": exports.TRAINING_FILE_PARSE_SQL,
         "normalized_features": exports.NORMALIZED_FEATURES_SQL,
+        "train_current_model": models.TRAIN_CURRENT_MODEL_SQL,
+        "regression_fit": models.REGRESSION_FIT_SQL,
+        "regression_fit_least_squares": models.REGRESSION_FIT_LEAST_SQUARES_SQL,
+        "regression_predict": models.REGRESSION_PREDICT_SQL,
+        "regression_rmse": models.REGRESSION_RMSE_SQL,
+        "model_save_load": models.MODEL_SAVE_LOAD_SQL,
+        "model_comparison": models.MODEL_COMPARISON_SQL,
+        "score_environment_with_model": models.SCORE_ENVIRONMENT_WITH_MODEL_SQL,
+        "residual_alerts": models.RESIDUAL_ALERTS_SQL,
+        "preventive_alerts": models.RESIDUAL_ALERTS_SQL,
     }
