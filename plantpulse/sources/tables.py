@@ -80,28 +80,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     adaptive execution), whoever created the session.
     """
     apply_runtime_conf(spark)
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread_small_input(spark, df, SPREAD_KEYS.get(name))
+    path = table_path(folder, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread_small_input(spark, df, path, SPREAD_KEYS.get(name))
 
 
-def _total_bytes(spark: SparkSession, files: list[str]) -> int:
+def _content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
+    """(file count, total bytes) under ``path`` from one file-system call."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in files:
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    summary = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath)
+    return summary.getFileCount(), summary.getLength()
 
 
-def spread_small_input(spark: SparkSession, df: DataFrame, key: str | None) -> DataFrame:
+def spread_small_input(spark: SparkSession, df: DataFrame, path: str, key: str | None) -> DataFrame:
     """Hash-spread a small input on ``key`` over the default parallelism.
 
     Partitioning on the table's id also satisfies the later
-    de-duplication by id, so that step needs no further exchange.
+    de-duplication by id, so that step needs no further exchange. Large
+    inputs are returned unchanged.
     """
-    files = df.inputFiles()
-    if not files or len(files) > SPREAD_MAX_FILES or _total_bytes(spark, files) > SPREAD_MAX_BYTES:
+    files, size = _content_summary(spark, path)
+    if files == 0 or files > SPREAD_MAX_FILES or size > SPREAD_MAX_BYTES:
         return df
     parts = spark.sparkContext.defaultParallelism
     return df.repartition(parts, key) if key else df.repartition(parts)

@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plantpulse.operators.keyed import latest_per_key
 
@@ -69,11 +68,3 @@ def non_empty(df: DataFrame) -> bool:
     """True when a micro-batch has rows (empty batches write nothing)."""
     return not df.isEmpty()
 
-
-def max_version(spark: SparkSession, table: KeyedTable) -> int:
-    """Highest version written so far, -1 for an empty table."""
-    try:
-        row = table.raw(spark).agg(F.max(VERSION)).first()
-    except Exception:
-        return -1
-    return -1 if row is None or row[0] is None else int(row[0])
