@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -45,8 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder for durable intermediate tables, stream checkpoints and models.
 
     Uses the cluster's ``spark.checkpoint.dir`` (shared storage visible to all
-    executors). Only when the session has none, as in local tests, a fresh
-    folder is created and registered as the checkpoint directory.
+    executors). Only a local-mode session without one (as in tests) gets a
+    fresh folder, registered as its checkpoint directory; on a cluster a
+    missing setting is an error, since a machine-local folder would not be
+    visible to executors.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
         base = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = base.get() if base.isDefined() else None
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         base = tempfile.mkdtemp(prefix="plantpulse-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -69,3 +69,23 @@ def test_merge_equals_collect_and_rerun_changes_nothing(spark, odd):
     assert rows_of(again) == before
     raw = collect.machine_table(table_dir).raw(spark)
     assert raw.select("version").distinct().count() == 2
+
+
+def test_alarm_counts_stream_equals_batch(spark, sf001):
+    from plantpulse.operators.alarms import alarm_counts_by_hour
+
+    want = alarm_counts_by_hour(machines.readings(spark, sf001))
+    assert same(streams.stream_alarm_counts(spark, sf001), want, ["max_excess"])
+
+
+def test_relay_log_reads_as_a_stream(spark, sf001):
+    from plantpulse.streaming import relay
+
+    out = fresh_dir(spark, "test-relay")
+    relay.start_relay(spark, sf001, f"{out}/log", f"{out}/cp", available_now=True).awaitTermination()
+    seen = []
+    query = (relay.read_relay_stream(spark, f"{out}/log", "environment").writeStream
+             .foreachBatch(lambda df, _: seen.append(df.count()))
+             .option("checkpointLocation", f"{out}/cp-read").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(seen) == read_table(spark, sf001, "env_polls").select("poll_id").distinct().count()
