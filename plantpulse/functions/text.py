@@ -13,8 +13,7 @@ def last_path_segment(url: Column) -> Column:
     query strings and fragments are ignored; trailing slashes are skipped.
     """
     path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1)
-    segment = F.regexp_extract(path, r"([^/]+)/*$", 1)
-    return F.when(segment != "", segment)
+    return F.nullif(F.regexp_extract(path, r"([^/]+)/*$", 1), F.lit(""))
 
 
 def trim_ws(text: Column) -> Column:

@@ -28,7 +28,7 @@ def parse_iso_timestamp(text: Column, allow_space: bool = False) -> Column:
     """
     pattern = ISO_DATETIME_T_OR_SPACE if allow_space else ISO_DATETIME_T
     parsed = F.when(text.rlike(pattern), text.try_cast("timestamp"))
-    return F.when(F.unix_micros(parsed) != 0, parsed)
+    return F.nullif(parsed, F.timestamp_micros(F.lit(0)))
 
 
 def epoch_seconds(ts: Column) -> Column:

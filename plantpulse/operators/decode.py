@@ -42,16 +42,21 @@ def _json_object(body: Column, schema: str) -> Column:
     return F.from_json(body, schema, {"mode": "PERMISSIVE"})
 
 
-def _parse_once(polls: DataFrame, schema: str) -> DataFrame:
-    """Add ``_j``, the body parsed with ``schema``, computed exactly once per row.
-
-    The parsed struct is produced by a one-element ``explode``: filters on
-    fields derived from it (such as ``reason IS NULL``) then stay above the
-    parse. Were it a plain projection, predicate push-down would substitute
-    ``from_json`` into every field the filter touches and parse each body
-    many times over.
+def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add column ``name`` = ``value``, evaluated exactly once per row.
+
+    The value comes out of a one-element ``explode``. Filters on fields
+    derived from it (such as ``reason IS NULL``) then stay above it; were it
+    a plain projection, predicate push-down would substitute the expression
+    (JSON parsing, regular expressions) into every place the filter and the
+    projection use it and evaluate it several times per row.
     """
-    return polls.select("*", F.explode(F.array(_json_object(F.col("body"), schema))).alias("_j"))
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _parse_once(polls: DataFrame, schema: str) -> DataFrame:
+    """Add ``_j``, the body parsed with ``schema``, computed once per row."""
+    return _once(polls, "_j", _json_object(F.col("body"), schema))
 
 
 def _is_object(body: Column, parsed: Column) -> Column:
@@ -67,24 +72,27 @@ def classify_machine_polls(polls: DataFrame) -> DataFrame:
     ``current_alert`` is kept when it is a finite number; text attributes are
     kept exactly as sent.
     """
-    parsed = _parse_once(polls, MACHINE_BODY_SCHEMA)
-    current = finite_double(F.col("_j.current"))
-    reading_time = parse_iso_timestamp(F.col("_j.timestamp"))
-    machine_id = last_path_segment(F.col("url"))
-    body_ok = _is_object(F.col("body"), F.col("_j"))
+    fields = F.struct(
+        last_path_segment(F.col("url")).alias("machine_id"),
+        parse_iso_timestamp(F.col("_j.timestamp")).alias("reading_time"),
+        finite_double(F.col("_j.current")).alias("current"),
+        finite_double(F.col("_j.current_alert")).alias("current_alert"),
+        _is_object(F.col("body"), F.col("_j")).alias("body_ok"),
+    )
+    decoded = _once(_parse_once(polls, MACHINE_BODY_SCHEMA), "_d", fields)
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(~body_ok, F.lit("body"))
-        .when(current.isNull(), F.lit("current"))
-        .when(reading_time.isNull(), F.lit("timestamp"))
-        .when(machine_id.isNull(), F.lit("machine_id"))
+        .when(~F.col("_d.body_ok"), F.lit("body"))
+        .when(F.col("_d.current").isNull(), F.lit("current"))
+        .when(F.col("_d.reading_time").isNull(), F.lit("timestamp"))
+        .when(F.col("_d.machine_id").isNull(), F.lit("machine_id"))
     )
-    return parsed.select(
+    return decoded.select(
         *polls.columns,
-        machine_id.alias("machine_id"),
-        reading_time.alias("reading_time"),
-        current.alias("current"),
-        finite_double(F.col("_j.current_alert")).alias("current_alert"),
+        F.col("_d.machine_id").alias("machine_id"),
+        F.col("_d.reading_time").alias("reading_time"),
+        F.col("_d.current").alias("current"),
+        F.col("_d.current_alert").alias("current_alert"),
         F.col("_j.location").alias("location"),
         F.col("_j.name").alias("name"),
         F.col("_j.state").alias("state"),
@@ -153,28 +161,25 @@ def classify_env_polls(polls: DataFrame) -> DataFrame:
     number), ``time`` (the humidity pair's time unparseable). The reading time
     of a poll is the humidity pair's time; the other times are ignored.
     """
-    parsed = _parse_once(polls, ENV_BODY_SCHEMA)
     h, p, t = F.col("_j.humidity"), F.col("_j.pressure"), F.col("_j.temperature")
-    humidity = finite_double(F.get(h, 1))
-    pressure = finite_double(F.get(p, 1))
-    temperature = finite_double(F.get(t, 1))
-    readtime = parse_iso_timestamp(F.get(h, 0), allow_space=True)
-    body_ok = _is_object(F.col("body"), F.col("_j"))
+    fields = F.struct(
+        parse_iso_timestamp(F.get(h, 0), allow_space=True).alias("readtime"),
+        finite_double(F.get(h, 1)).alias("humidity"),
+        finite_double(F.get(p, 1)).alias("pressure"),
+        finite_double(F.get(t, 1)).alias("temperature"),
+        _is_object(F.col("body"), F.col("_j")).alias("body_ok"),
+        (_pair_ok(h) & _pair_ok(p) & _pair_ok(t)).alias("pairs_ok"),
+    )
+    decoded = _once(_parse_once(polls, ENV_BODY_SCHEMA), "_d", fields)
+    d = {c: F.col(f"_d.{c}") for c in ("readtime", "humidity", "pressure", "temperature")}
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(~body_ok, F.lit("body"))
-        .when(~(_pair_ok(h) & _pair_ok(p) & _pair_ok(t)), F.lit("missing"))
-        .when(humidity.isNull() | pressure.isNull() | temperature.isNull(), F.lit("value"))
-        .when(readtime.isNull(), F.lit("time"))
-    )
-    return parsed.select(
-        *polls.columns,
-        readtime.alias("readtime"),
-        humidity.alias("humidity"),
-        pressure.alias("pressure"),
-        temperature.alias("temperature"),
-        reason.alias("reason"),
+        .when(~F.col("_d.body_ok"), F.lit("body"))
+        .when(~F.col("_d.pairs_ok"), F.lit("missing"))
+        .when(d["humidity"].isNull() | d["pressure"].isNull() | d["temperature"].isNull(), F.lit("value"))
+        .when(d["readtime"].isNull(), F.lit("time"))
     )
+    return decoded.select(*polls.columns, *[v.alias(k) for k, v in d.items()], reason.alias("reason"))
 
 
 def accepted_env(polls: DataFrame) -> DataFrame:

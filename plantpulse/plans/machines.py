@@ -70,6 +70,12 @@ def alarm_rate_by_type_location(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.alarm_rate_by_type_location(readings(spark, folder, cols))
 
 
+def alarm_episodes(spark: SparkSession, folder: str, gap_seconds: int = 60) -> DataFrame:
+    """Runs of alarms per machine (alarms less than ``gap_seconds`` apart)."""
+    cols = ["machine_id", "reading_time", "current", "current_alert"]
+    return alarms.alarm_episodes(readings(spark, folder, cols), gap_seconds)
+
+
 def machine_data(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed machine_data table: latest poll per (machine_id, reading_time)."""
     return keyed.machine_data(machine_polls(spark, folder))
