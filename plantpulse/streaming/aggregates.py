@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.operators import decode
 from plantpulse.operators.alarms import is_alarm
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.sinks import KeyedTable, non_empty
+from plantpulse.streaming.sinks import KeyedTable, upsert_batch
 
 DEFAULT_LATENESS = "6 hours"
 
@@ -49,8 +49,7 @@ def accepted_env_stream(spark: SparkSession, source: str, lateness: str,
 def _upsert_updates(stream: DataFrame, table: KeyedTable, checkpoint: str, name: str,
                     available_now: bool, trigger: str) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if non_empty(batch):
-            table.upsert(batch, batch_id)
+        upsert_batch(table, batch, batch_id)
 
     writer = (stream.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.operators import model
 from plantpulse.operators.align import ALIGNED_COLUMNS, MACHINE_TYPES
 from plantpulse.streaming.aggregates import DEFAULT_LATENESS, accepted_env_stream, accepted_machine_stream
-from plantpulse.streaming.sinks import KeyedTable, non_empty
+from plantpulse.streaming.sinks import KeyedTable, upsert_batch
 
 ENV_ORDER = ["env_fetched_at", "env_poll_id"]
 
@@ -43,8 +43,7 @@ def alignment_table(out: str) -> KeyedTable:
 def _start_upsert(rows: DataFrame, table: KeyedTable, checkpoint: str, name: str,
                   available_now: bool, trigger: str) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if non_empty(batch):
-            table.upsert(batch, batch_id)
+        upsert_batch(table, batch, batch_id)
 
     writer = (rows.writeStream.queryName(name).outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))

@@ -68,3 +68,17 @@ def non_empty(df: DataFrame) -> bool:
     """True when a micro-batch has rows (empty batches write nothing)."""
     return not df.isEmpty()
 
+
+def upsert_batch(table: KeyedTable, batch: DataFrame, version: int) -> None:
+    """foreachBatch body: write a non-empty micro-batch as one table version.
+
+    The batch is persisted first, so the emptiness check and the write
+    share one execution of the micro-batch plan (and its state updates).
+    """
+    batch.persist()
+    try:
+        if non_empty(batch):
+            table.upsert(batch, version)
+    finally:
+        batch.unpersist()
+
