@@ -211,3 +211,17 @@ SELECT s.machine_id, make_timestamp(s.s * 1000000) AS window_start,
 FROM starts s JOIN ticks k ON k.machine_id = s.machine_id AND k.t BETWEEN s.s AND s.s + 59
 GROUP BY ALL
 """
+
+ALARM_EPISODES_SQL = f"""
+WITH {_READINGS},
+a AS (SELECT machine_id, reading_time, current, current - current_alert AS excess,
+             CASE WHEN epoch_us(reading_time) - epoch_us(lag(reading_time) OVER w) < 60000000 THEN 0 ELSE 1 END AS starts
+      FROM readings WHERE current > current_alert
+      WINDOW w AS (PARTITION BY machine_id ORDER BY reading_time)),
+e AS (SELECT *, sum(starts) OVER (PARTITION BY machine_id ORDER BY reading_time
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode FROM a)
+SELECT machine_id, min(reading_time) AS episode_start, max(reading_time) AS episode_end, count(*) AS n_alarms,
+       max(excess) AS peak_excess, avg(current) AS avg_current,
+       (epoch_us(max(reading_time)) - epoch_us(min(reading_time))) / 1e6 AS duration_seconds
+FROM e GROUP BY machine_id, episode
+"""

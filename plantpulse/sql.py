@@ -29,6 +29,7 @@ def oracle_queries() -> dict[str, str]:
         "machine_utilisation_daily": machines.MACHINE_UTILISATION_DAILY_SQL,
         "latest_machine_reading": machines.LATEST_MACHINE_READING_SQL,
         "stream_sliding_average": machines.STREAM_SLIDING_AVERAGE_SQL,
+        "alarm_episodes": machines.ALARM_EPISODES_SQL,
         "decode_environment_payloads": environment.DECODE_ENVIRONMENT_PAYLOADS_SQL,
         "environment_rejects": environment.ENVIRONMENT_REJECTS_SQL,
         "collect_environment_readings": environment.ENV_DATA_SQL,
