@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.operators import decode
 from plantpulse.operators.alarms import is_alarm
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.sinks import KeyedTable, upsert_batch
+from plantpulse.streaming.sinks import KeyedTable, state_partitions, upsert_batch
 
 DEFAULT_LATENESS = "6 hours"
 
@@ -47,14 +47,15 @@ def accepted_env_stream(spark: SparkSession, source: str, lateness: str,
 
 
 def _upsert_updates(stream: DataFrame, table: KeyedTable, checkpoint: str, name: str,
-                    available_now: bool, trigger: str) -> StreamingQuery:
+                    available_now: bool, trigger: str, partitions: int | None = None) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(table, batch, batch_id)
 
     writer = (stream.writeStream.queryName(name).outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_partitions(stream.sparkSession, partitions):
+        return writer.start()
 
 
 def sliding_average_table(out: str) -> KeyedTable:

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plantpulse.operators import model
 from plantpulse.operators.align import ALIGNED_COLUMNS, MACHINE_TYPES
 from plantpulse.streaming.aggregates import DEFAULT_LATENESS, accepted_env_stream, accepted_machine_stream
-from plantpulse.streaming.sinks import KeyedTable, upsert_batch
+from plantpulse.streaming.sinks import KeyedTable, state_partitions, upsert_batch
 
 ENV_ORDER = ["env_fetched_at", "env_poll_id"]
 
@@ -48,7 +48,8 @@ def _start_upsert(rows: DataFrame, table: KeyedTable, checkpoint: str, name: str
     writer = (rows.writeStream.queryName(name).outputMode("append")
               .option("checkpointLocation", checkpoint).foreachBatch(handle))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+    with state_partitions(rows.sparkSession, None):
+        return writer.start()
 
 
 def start_minute_alignment(spark: SparkSession, source: str, out: str, checkpoint: str,

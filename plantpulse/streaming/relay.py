@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.sources.tables import stream_table
+from plantpulse.streaming.sinks import state_partitions
 
 RELAY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -53,7 +54,8 @@ def start_relay(spark: SparkSession, source: str, log_path: str, checkpoint: str
     writer = (rows.writeStream.queryName("relay_raw_payloads").format("parquet")
               .option("checkpointLocation", checkpoint).partitionBy("feed").outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start(log_path)
+    with state_partitions(spark, None):
+        return writer.start(log_path)
 
 
 def read_relay(spark: SparkSession, log_path: str) -> DataFrame:
