@@ -204,7 +204,9 @@ def env_rejects(polls: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) stating the same decoding over the raw
 # ``machine_polls`` view: every row with its machine id, decoded fields and
-# reject reason (NULL when accepted). Queries build on it as a CTE.
+# reject reason (NULL when accepted). Queries build on it as a CTE. All
+# times are converted to UTC wall-clock timestamps, so results do not depend
+# on the connection's time zone.
 CLASSIFIED_MACHINE_POLLS_SQL = r"""
 SELECT poll_id, url, fetched_at, status, body, machine_id, reading_time, current, current_alert,
        location, name, state, type,
@@ -218,8 +220,8 @@ FROM (
          CASE WHEN cur_num IS NOT NULL AND isfinite(cur_num) THEN cur_num END AS current,
          CASE WHEN alert_num IS NOT NULL AND isfinite(alert_num) THEN alert_num END AS current_alert,
          CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                   AND epoch_us(TRY_CAST(ts_text AS TIMESTAMPTZ)) <> 0
-              THEN TRY_CAST(ts_text AS TIMESTAMPTZ) END AS reading_time
+                   AND epoch_us(TRY_CAST(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$') THEN ts_text ELSE ts_text || '+00:00' END AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$') THEN ts_text ELSE ts_text || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS reading_time
   FROM (
     SELECT poll_id, url, fetched_at, status, body, jb,
            NULLIF(regexp_extract(regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)', 1),
@@ -231,7 +233,8 @@ FROM (
            json_extract_string(jb, '$.name') AS name,
            json_extract_string(jb, '$.state') AS state,
            json_extract_string(jb, '$.type') AS type
-    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS jb FROM machine_polls) raw
+    FROM (SELECT DISTINCT poll_id, url, fetched_at AT TIME ZONE 'UTC' AS fetched_at, status, body,
+                          CASE WHEN json_valid(body) THEN body END AS jb FROM machine_polls) raw
   ) fields
 ) typed
 """
@@ -265,15 +268,16 @@ FROM (
          CASE WHEN isfinite(p) THEN p END AS pressure,
          CASE WHEN isfinite(t) THEN t END AS temperature,
          CASE WHEN regexp_full_match(ht, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                   AND epoch_us(TRY_CAST(ht AS TIMESTAMPTZ)) <> 0
-              THEN TRY_CAST(ht AS TIMESTAMPTZ) END AS readtime
+                   AND epoch_us(TRY_CAST(CASE WHEN regexp_matches(ht, '(Z|[+-]\d{2}:\d{2})$') THEN ht ELSE ht || '+00:00' END AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(CASE WHEN regexp_matches(ht, '(Z|[+-]\d{2}:\d{2})$') THEN ht ELSE ht || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS readtime
   FROM (
     SELECT poll_id, fetched_at, status, body, jb,
            TRY_CAST(json_extract_string(jb, '$.humidity[1]') AS DOUBLE) AS h,
            TRY_CAST(json_extract_string(jb, '$.pressure[1]') AS DOUBLE) AS p,
            TRY_CAST(json_extract_string(jb, '$.temperature[1]') AS DOUBLE) AS t,
            json_extract_string(jb, '$.humidity[0]') AS ht
-    FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS jb FROM env_polls) raw
+    FROM (SELECT DISTINCT poll_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, status, body,
+                          CASE WHEN json_valid(body) THEN body END AS jb FROM env_polls) raw
   ) fields
 ) typed
 """

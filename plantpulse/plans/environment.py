@@ -104,7 +104,7 @@ QUALIFY row_number() OVER (PARTITION BY date_trunc('hour', readtime)
 
 _CATALOG_MEMBERS = r"""
 good AS (
-  SELECT sweep_id, fetched_at, CAST(body AS JSON) AS j FROM catalog_polls
+  SELECT sweep_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, CAST(body AS JSON) AS j FROM catalog_polls
   WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
 members AS (
   SELECT sweep_id, fetched_at, url,

@@ -113,8 +113,8 @@ SELECT poll_id, t AS timestamp_text, rt AS reading_time, date_trunc('minute', rt
 FROM (
   SELECT poll_id, t,
          CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                   AND epoch_us(TRY_CAST(t AS TIMESTAMPTZ)) <> 0
-              THEN TRY_CAST(t AS TIMESTAMPTZ) END AS rt
+                   AND epoch_us(TRY_CAST(CASE WHEN regexp_matches(t, '(Z|[+-]\d{2}:\d{2})$') THEN t ELSE t || '+00:00' END AS TIMESTAMPTZ)) <> 0
+              THEN TRY_CAST(CASE WHEN regexp_matches(t, '(Z|[+-]\d{2}:\d{2})$') THEN t ELSE t || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS rt
   FROM (
     SELECT poll_id, json_extract_string(jb, '$.timestamp') AS t
     FROM (SELECT DISTINCT poll_id, CASE WHEN json_valid(body) THEN body END AS jb
