@@ -89,3 +89,14 @@ def test_relay_log_reads_as_a_stream(spark, sf001):
              .option("checkpointLocation", f"{out}/cp-read").trigger(availableNow=True).start())
     query.awaitTermination()
     assert sum(seen) == read_table(spark, sf001, "env_polls").select("poll_id").distinct().count()
+
+
+def test_compaction_keeps_the_resolved_table(spark, odd):
+    table_dir = fresh_dir(spark, "test-compact")
+    tables.merge_machine_readings(spark, odd, table_dir=table_dir)
+    table = collect.machine_table(table_dir)
+    before = rows_of(collect.read_machine_data(spark, table_dir))
+    table.compact(spark, 1 << 50)
+    compacted = spark.read.parquet(table.version_path(1 << 50))
+    assert compacted.count() == len(before)
+    assert rows_of(collect.read_machine_data(spark, table_dir)) == before
