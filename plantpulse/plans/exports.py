@@ -85,3 +85,32 @@ SELECT line_id, type, current AS label,
 FROM (SELECT *, sqrt(temperature * temperature + pressure * pressure + humidity * humidity) AS nrm
       FROM ({TRAINING_FILE_PARSE_SQL}) t) n
 """
+
+CSV_MACHINE_SCAN_SQL = r"""
+WITH l AS (SELECT line_id, file, line_no, regexp_replace(line, '\r$', '') AS text FROM export_lines
+           WHERE file LIKE '%/machine_data.csv'),
+s AS (SELECT line_id, file, line_no,
+             list_transform(regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+                            lambda x: CASE WHEN x = '' THEN NULL
+                                           WHEN x LIKE '"%"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+      FROM l WHERE text <> ''),
+h AS (SELECT file, list_transform(f, lambda x: lower(regexp_replace(x, '^\s+|\s+$', '', 'g'))) AS names
+      FROM s WHERE line_no = 1),
+d AS (SELECT s.line_id, s.file, s.f, h.names FROM s LEFT JOIN h USING (file) WHERE s.line_no <> 1),
+v AS (SELECT line_id, file, f[list_position(names, 'machine_id')] AS machine_id,
+             trim(f[list_position(names, 'current')]) AS c, trim(f[list_position(names, 'current_alert')]) AS a,
+             f[list_position(names, 'location')] AS location, f[list_position(names, 'name')] AS name,
+             f[list_position(names, 'state')] AS state,
+             regexp_replace(f[list_position(names, 'reading_time')], '^\s+|\s+$', '', 'g') AS rt,
+             f[list_position(names, 'type')] AS type FROM d)
+SELECT line_id, file, machine_id,
+       CASE WHEN regexp_full_match(c, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(c AS DOUBLE) END AS current,
+       CASE WHEN regexp_full_match(a, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(a AS DOUBLE) END AS current_alert,
+       location, name, state,
+       CASE WHEN regexp_full_match(rt, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
+                 AND epoch_us(TRY_CAST(CASE WHEN regexp_matches(rt, '(Z|[+-]\d{2}:\d{2})$') THEN rt ELSE rt || '+00:00' END AS TIMESTAMPTZ)) <> 0
+            THEN TRY_CAST(CASE WHEN regexp_matches(rt, '(Z|[+-]\d{2}:\d{2})$') THEN rt ELSE rt || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC'
+       END AS reading_time,
+       type
+FROM v
+"""

@@ -53,6 +53,7 @@ def oracle_queries() -> dict[str, str]:
         "poll_failure_rates": analysis.POLL_FAILURE_RATES_SQL,
         "machine_attribute_variants": analysis.MACHINE_ATTRIBUTE_VARIANTS_SQL,
         "csv_environment_scan": exports.CSV_ENVIRONMENT_SCAN_SQL,
+        "csv_machine_scan": exports.CSV_MACHINE_SCAN_SQL,
         "training_file_parse": exports.TRAINING_FILE_PARSE_SQL,
         "normalized_features": exports.NORMALIZED_FEATURES_SQL,
         "train_current_model": models.TRAIN_CURRENT_MODEL_SQL,
