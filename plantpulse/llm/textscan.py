@@ -115,9 +115,11 @@ def shingle_sets(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((counts > 0) & (counts < n))
     if len(short):
         begin = np.searchsorted(found.text, short)
-        whole = np.array([mix((found.hash[b:b + c] * _POWERS[:c]).sum(dtype=np.uint64) + np.uint64(c))
-                          for b, c in zip(begin, counts[short], strict=True)], np.uint64)
-        text, hashes = np.concatenate((text, short)), np.concatenate((hashes, whole))
+        whole = np.zeros(len(short), np.uint64)
+        for j in range(int(counts[short].max())):
+            some = counts[short] > j
+            whole[some] += found.hash[begin[some] + j] * _POWERS[j + 1]
+        text, hashes = np.concatenate((text, short)), np.concatenate((hashes, mix(whole)))
     order = np.lexsort((hashes, text))
     text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
