@@ -180,6 +180,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
         F.coalesce("items", none).alias("items"))
 
 
+def without_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Rows whose text holds no passage of a benchmark item; rows that share a contaminated row's key go with it."""
+    found = find_contamination(docs.select(key, text), items, key, text).filter("n_hit > 0")
+    found = materialise(found.select(F.col(key).alias("k")).distinct(), "contaminated")
+    return docs.join(found, docs[key].eqNullSafe(found["k"]), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents: hit words, and digest of the items found."""
     found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

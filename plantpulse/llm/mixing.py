@@ -103,6 +103,19 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float], key: str = "doc_id
         .select(*docs.columns, *added)
 
 
+def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float], key: str = "doc_id",
+                   source: str = "source") -> DataFrame:
+    """All rows, unchanged, in the order of the mixture.
+
+    Written to files, the order runs through the files by name and through the
+    rows of each.
+    """
+    kept = {c: free_name(docs, f"_{i}_{c}") for i, c in enumerate(docs.columns)}
+    mixed = mix(docs.withColumnsRenamed(kept), weights, kept[key], kept[source])
+    return mixed.repartitionByRange("slot", "place").sortWithinPartitions("slot", "place") \
+        .select(*[F.col(k).alias(c) for c, k in kept.items()])
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document in a mixture whose sources weigh in with the square root of their size."""
     docs = table(spark, folder, "documents").select("doc_id", "source")

@@ -197,6 +197,12 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge(docs, fit_on_labels(docs, labels, good), F.col("source"), F.col("lang"))
 
 
+def worth_keeping(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Rows that the classifier doesn't reject, unchanged."""
+    judged = judge_documents(docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text", "source", "lang"), labels)
+    return judged.filter("keep").select("row.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of all documents, and whether to keep them."""
     judged = judge_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))

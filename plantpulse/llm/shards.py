@@ -43,6 +43,18 @@ def assign_shards(df: DataFrame, key: str, weights: Sequence[float], shard: str
     return numbered(placed.withColumn(hashed, F.xxhash64(key)), F.col(shard), by, slot, part).drop(hashed)
 
 
+def shard_files(docs: DataFrame, key: str = "doc_id", shards: int = 40) -> DataFrame:
+    """Add shard and slot to rows read from files; slots follow the order of the files and of the rows in them.
+
+    Rows that come from no files have no such order; theirs is by a hash of the key.
+    """
+    if not docs.inputFiles():
+        return assign_shards(docs, key, [1.0] * shards)
+    file, row = free_name(docs, "_file"), free_name(docs, "_row")
+    placed = docs.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(row))
+    return assign_shards(placed, key, [1.0] * shards, order=[F.col(row)], part=F.col(file)).drop(file, row)
+
+
 def shard_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """Place all documents in equally weighted shards; also where one more shard would put each.
 
