@@ -32,7 +32,7 @@ WINDOW = 50
 MARK = 16  # bytes that are hashed to choose the marks
 SPAN = WINDOW - MARK  # furthest start of a mark's window before the mark
 BATCHES = 2
-PART_BYTES = 24 << 20  # text per part of the documents and of the arrays
+PART_BYTES = 12 << 20  # text per part of the documents and of the arrays
 SHARED = np.iinfo(np.int64).min  # owner of a mark that several documents have
 
 _SEGMENT = 2 << 20
@@ -74,13 +74,25 @@ def marks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.concatenate(hashes)[first][inside], text[inside], at[inside]
 
 
+_ZSTD = pa.Codec("zstd", 3)
+
+
+def _pack(x: np.ndarray) -> bytes:
+    """Compressed bytes of an array; Spark's own compression gains little on such columns."""
+    return x.nbytes.to_bytes(8, "little") + _ZSTD.compress(np.ascontiguousarray(x), asbytes=True)
+
+
+def _open(packed: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(_ZSTD.decompress(packed[8:], int.from_bytes(packed[:8], "little")), kind)
+
+
 def _dealt(kind: int, by: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:
     """Cut columns into one row of packed arrays for each part."""
     part = by % by.dtype.type(parts)
     order = np.argsort(part, kind="stable")
     ends = np.searchsorted(part[order], np.arange(parts + 1))
     for p in np.flatnonzero(np.diff(ends)):
-        yield kind, int(p), *(c[order[ends[p]:ends[p + 1]]].tobytes() for c in columns)
+        yield kind, int(p), *(_pack(c[order[ends[p]:ends[p + 1]]]) for c in columns)
 
 
 _ARRAYS = "kind int, part long, keys binary, owners binary"
@@ -94,7 +106,7 @@ def _rows(rows: list[tuple], schema: str = _ARRAYS) -> pa.Table:
 
 
 def _unpack(column: pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    return np.concatenate([np.zeros(0, kind), *(_open(x, kind) for x in column.to_pylist())])
 
 
 def _sorted_run(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +175,7 @@ class SuffixFamily:
             found_keys, found_owners = [keys[shared]], [owners[shared]]
             merged = [(new, owner)]
             for row in np.flatnonzero(kind >= _ARRAY):
-                old, had = (np.frombuffer(part[c][row].as_py(), t) for c, t in (("keys", np.uint64), ("owners", np.int64)))
+                old, had = (_open(part[c][row].as_py(), t) for c, t in (("keys", np.uint64), ("owners", np.int64)))
                 at = np.minimum(np.searchsorted(old, new), max(len(old) - 1, 0))
                 both = old[at] == new if len(old) else np.zeros(len(new), bool)
                 found_keys += [new[both], new[both]]
@@ -175,7 +187,7 @@ class SuffixFamily:
             out += _dealt(_MATCH, whose[some], parts, match[some], whose[some])
             if not last:
                 array, owner, _ = _sorted_run(*(np.concatenate(x) for x in zip(*merged, strict=True)))
-                out.append((_ARRAY, part["part"][0].as_py(), array.tobytes(), owner.tobytes()))
+                out.append((_ARRAY, part["part"][0].as_py(), _pack(array), _pack(owner)))
             return _rows(out)
 
         found = materialise(rows.groupBy("part").applyInArrow(scan, _ARRAYS), "suffix-arrays")
@@ -234,12 +246,12 @@ def _surroundings(parts: int) -> Callable:
             later[order] = owner[part][order] > least
             full = later & (low[part] + high[part] >= WINDOW)
             columns = (mark[part], owner[part], place[part], low[part].astype(np.int64), high[part].astype(np.int64))
-            out += [(-1 - p, *rest, b"") for _, p, *rest in _dealt(0, columns[1][full], parts, *(c[full] for c in columns))]
+            out += [(-1 - p, *rest, _pack(np.zeros(0, np.uint8))) for _, p, *rest in _dealt(0, columns[1][full], parts, *(c[full] for c in columns))]
             rows = np.flatnonzero(~later)
             part_of = mark[part][rows] % np.uint64(parts)
             for p in np.unique(part_of):
                 chosen = rows[part_of == p]
-                out.append((int(p), *(c[chosen].tobytes() for c in columns), view[chosen].tobytes()))
+                out.append((int(p), *(_pack(c[chosen]) for c in columns), _pack(view[chosen])))
         return _rows(out, _AROUND)
 
     return cut
@@ -253,7 +265,7 @@ def _repeated_windows(parts: int) -> Callable:
         mark = _unpack(around["keys"], np.uint64)
         owner, at, low, high = (_unpack(around[c]) for c in ("owners", "at", "low", "high"))
         if part < 0:
-            return _rows([(-1 - part, owner.tobytes(), (at - low).tobytes(), (at + high).tobytes())], _SPANS)
+            return _rows([(-1 - part, _pack(owner), _pack(at - low), _pack(at + high))], _SPANS)
         texts = _unpack(around["texts"], np.uint8).reshape(-1, _WIDTH)
         out = []
         order = np.argsort(mark, kind="stable")
