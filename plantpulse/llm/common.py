@@ -5,10 +5,12 @@ from __future__ import annotations
 import functools
 import operator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plantpulse.llm.textscan import FILTER_BITS
 from plantpulse.session import fresh_dir
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,6 +34,21 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bit for every 64-bit hash in a column, folded to a fixed size.
+
+    Tasks use it to pass over most rows that a later join would drop. It stays
+    as small for any number of hashes; with very many it lets more rows pass.
+    """
+    bits = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+    words = hashes.select((bits / 64).cast("int").alias("w"),
+                          F.call_function("shiftleft", F.lit(1).cast("long"), (bits % 64).cast("int")).alias("b")) \
+        .groupBy("w").agg(F.bit_or("b").alias("b")).toArrow()
+    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    out[words["w"].to_numpy()] = words["b"].to_numpy()
+    return out.view(np.uint64)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer one if the table has such a column already."""
     taken = {c.lower() for c in df.columns}

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from plantpulse.llm import textscan
-from plantpulse.llm.common import materialise, same, table
+from plantpulse.llm.common import hash_filter, materialise, same, table
 from plantpulse.session import ship_package
 
 WINDOW = 10
 SHINGLE = 3
-FILTER_BITS = 24  # fixed size of the filter that every task gets: 2 MB
 
 
 def _shingles(found: textscan.Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -72,22 +71,6 @@ def item_windows(items: DataFrame, key: str, text: str, window: int) -> DataFram
     return items.select(key, text).mapInArrow(cut, f"item {kind}, words string, size int, shingle long, place int")
 
 
-def _filter_of(shingles: DataFrame) -> np.ndarray:
-    """A bit for every shingle, folded to a fixed size. More shingles than bits only make it let more pass."""
-    bits = F.shiftrightunsigned("shingle", 64 - FILTER_BITS)
-    words = shingles.select((bits / 64).cast("int").alias("w"),
-                            F.call_function("shiftleft", F.lit(1).cast("long"), (bits % 64).cast("int")).alias("b")) \
-        .groupBy("w").agg(F.bit_or("b").alias("b")).toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["w"].to_numpy()] = words["b"].to_numpy()
-    return out.view(np.uint64)
-
-
-def _passes(mask: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = hashes >> np.uint64(64 - FILTER_BITS)
-    return (mask[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
-
-
 def shingle_counts(docs: DataFrame, text: str, mask: np.ndarray) -> DataFrame:
     """How often the shingles that pass the filter occur in all documents: shingle, n."""
     mask = docs.sparkSession.sparkContext.broadcast(mask)
@@ -96,7 +79,7 @@ def shingle_counts(docs: DataFrame, text: str, mask: np.ndarray) -> DataFrame:
         for batch in batches:
             for _, column in textscan.chunks(batch.column(0)):
                 found = textscan.words(column)
-                passed = np.concatenate([h[_passes(mask.value, h)] for _, _, h in _shingles(found)])
+                passed = np.concatenate([h[textscan.passes(mask.value, h)] for _, _, h in _shingles(found)])
                 shingles, n = np.unique(passed, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
@@ -120,7 +103,7 @@ def _candidates(docs: DataFrame, key: str, text: str, mask: np.ndarray, window:
                     [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(counts),
                      pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64()), none, none], names)
                 for n, first, hashes in _shingles(found):
-                    passed = np.flatnonzero(_passes(mask.value, hashes))
+                    passed = np.flatnonzero(textscan.passes(mask.value, hashes))
                     for some in np.array_split(passed, len(passed) // 20_000 + 1):
                         at, text_of = first[some], found.text[first[some]]
                         low = np.maximum(begin[text_of], at - (window - n))
@@ -149,11 +132,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     spark = docs.sparkSession
     ship_package(spark)
     windows = materialise(item_windows(items, item_key, item_text, window), "benchmark-windows")
-    counts = shingle_counts(docs, text, _filter_of(windows))
+    counts = shingle_counts(docs, text, hash_filter(windows, "shingle"))
     rarest = Window.partitionBy("words").orderBy(F.coalesce("n", F.lit(0)), "place")
     shingles = windows.select("words", "size", "shingle", "place").distinct().join(counts, "shingle", "left")
     prefix = materialise(shingles.withColumn("r", F.row_number().over(rarest)).filter("r = 1").drop("r", "n"), "window-prefixes")
-    found = materialise(_candidates(docs, key, text, _filter_of(prefix), window), "shingle-candidates")
+    found = materialise(_candidates(docs, key, text, hash_filter(prefix, "shingle"), window), "shingle-candidates")
     # Length and position: as many words must precede and follow the shingle as in the window.
     near = found.filter("shingle is not null").join(prefix, "shingle").filter("at >= place")
     cut = functools.partial(F.call_function, "substring_index")

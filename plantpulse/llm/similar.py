@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.llm import textscan
-from plantpulse.llm.common import free_name, materialise, same, table
+from plantpulse.llm.common import free_name, hash_filter, materialise, table
 from plantpulse.llm.components import components
 from plantpulse.session import ship_package
 
@@ -37,7 +37,7 @@ WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999999
 SKETCH = 64  # sampled tokens kept of each set
-BUCKET = 64  # a bucket of more sets is split
+BUCKET = 128  # a bucket of more sets is split
 DEPTH = 6  # splits at most; sets that still agree then are near copies
 BLOCK = 400_000  # shingles compared with as many others at a time
 SMALL = 200  # a smaller set counts as one of so many shingles there
@@ -45,6 +45,18 @@ SMALL = 200  # a smaller set counts as one of so many shingles there
 _ORDERS = textscan.mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def _word_sequences(found: textscan.Words) -> np.ndarray:
+    """Hash of each text's words in their order; 0 for texts without words."""
+    counts = found.counts()
+    filled = np.flatnonzero(counts)
+    out = np.zeros(found.n_texts, np.uint64)
+    if len(filled):
+        first = np.searchsorted(found.text, filled)
+        place = (np.arange(len(found.hash)) - np.repeat(first, counts[filled])).astype(np.uint64)
+        out[filled] = textscan.mix(np.add.reduceat(textscan.mix(found.hash + textscan.mix(place)), first))
+    return out
+
+
 def sketches(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per text: hash of its word sequence (0 if it has no words), number of shingles, sampled tokens."""
     same_words, sizes, tokens = [], [], []
@@ -58,12 +70,7 @@ def sketches(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
         for j, order in enumerate(_ORDERS if len(filled) else []):
             least = np.minimum.reduceat(shingles * order, begin)
             sampled[filled, j] = textscan.mix(least) >> np.uint64(32)
-        first = np.searchsorted(found.text, filled)
-        place = (np.arange(len(found.hash)) - np.repeat(first, found.counts()[filled])).astype(np.uint64)
-        sequence = np.zeros(found.n_texts, np.uint64)
-        if len(filled):
-            sequence[filled] = np.add.reduceat(textscan.mix(found.hash + textscan.mix(place)), first)
-        same_words.append(sequence)
+        same_words.append(_word_sequences(found))
         sizes.append(size)
         tokens.append(sampled)
     if not sizes:
@@ -72,54 +79,54 @@ def sketches(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _sketch_table(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """(key, version, content, size, tokens): ``content`` is equal for texts with the same words in the same order."""
+    """(key, content, size, tokens): ``content`` is equal for texts with the same words in the same order."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content, size, tokens = sketches(batch.column(2), words)
+            content, size, tokens = sketches(batch.column(1), words)
             data = pa.array([t.tobytes() for t in tokens], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(content.view(np.int64)), pa.array(size), data],
-                ["key", "version", "content", "size", "tokens"])
+                [batch.column(0), pa.array(content.view(np.int64)), pa.array(size), data],
+                ["key", "content", "size", "tokens"])
 
-    return docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), text).mapInArrow(
-        sketch, f"key {docs.schema[key].dataType.simpleString()}, version long, content long, size long, tokens binary")
+    return docs.select(F.col(key).cast("long"), text).mapInArrow(sketch, "key long, content long, size long, tokens binary")
 
 
 def buckets(sets: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
     """Small buckets of sets that share their sampled tokens: rows (bucket, node).
 
     ``sets`` has the columns node and tokens. All runs split side by side. A set
-    alone in its bucket has no partner there. Buckets that are large after the
-    last split are cut into parts; as their sets agree in all sampled tokens,
-    every part also gets the bucket's first set, which links them.
+    alone in its bucket has no partner there. Large buckets of near copies are
+    cut into parts; every part also gets one set of the bucket, drawn anew in
+    each run, which links them.
     """
     token = "substring(tokens, 4 * ({}) + 1, 4)"
     rows = sets.select("node", F.explode(F.expr(
-        f"transform(sequence(0, {runs - 1}), r -> xxhash64(r, {token.format('r')}))")).alias("bucket"))
+        f"transform(sequence(0, {runs - 1}), r -> xxhash64(r, {token.format('r')}))")).alias("bucket"), F.lit(None).cast("long").alias("was"))
     small = []
     for level in range(depth + 1):
-        sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first")).filter("n > 1")
+        sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("was").alias("was"),
+                                           F.min_by("node", F.xxhash64("node", "bucket")).alias("guide")).filter("n > 1")
         sizes = materialise(sizes, "bucket-sizes")
+        rows = rows.drop("was")
         small.append(rows.join(sizes.filter(F.col("n") <= limit), "bucket").select("bucket", "node"))
-        large = sizes.filter(F.col("n") > limit)
+        # A split that leaves more than half of the sets together has met near copies; more splits won't part them.
+        dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") / 2) | F.lit(level == depth))
+        alike = rows.join(sizes.filter(dense), "bucket").withColumn("parts", F.ceil(F.col("n") / limit))
+        part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
+        small.append(alike.filter("node != guide").select(F.xxhash64("bucket", part).alias("bucket"), "node"))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+        small.append(alike.filter("node = guide").select("bucket", "node", every).select(F.xxhash64("bucket", "part").alias("bucket"), "node"))
+        large = sizes.filter((F.col("n") > limit) & ~F.coalesce(dense, F.lit(False)))
         if large.isEmpty():
             break
-        rows = rows.join(large, "bucket")
-        if level == depth:
-            parts = F.ceil(F.col("n") / limit)
-            part = F.pmod(F.xxhash64("node"), parts)
-            small.append(rows.filter("node != first").select(F.xxhash64("bucket", part).alias("bucket"), "node"))
-            guide = rows.filter("node = first").select("bucket", "node", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-            small.append(guide.select(F.xxhash64("bucket", "part").alias("bucket"), "node"))
-        else:
-            # One more sampled token for each bucket, and a second one for every fourth: what a set loses by a
-            # token that its partner lacks, it regains by another.
-            draw = [token.format(f"{runs} + pmod(xxhash64(bucket, {i}), {SKETCH - runs})") for i in (1, 2)]
-            paths = f"""if(pmod(bucket, 4) = 0, array(xxhash64(bucket, 1, {draw[0]}), xxhash64(bucket, 2, {draw[1]})),
-                        array(xxhash64(bucket, 1, {draw[0]})))"""
-            rows = materialise(rows.select("bucket", "node").join(sets, "node")
-                               .select("node", F.explode(F.expr(paths)).alias("bucket")), "split-buckets")
+        # One more sampled token for each bucket, and a second one for every fourth: what a set loses by a token
+        # that its partner lacks, it regains by another.
+        draw = [token.format(f"{runs} + pmod(xxhash64(bucket, {i}), {SKETCH - runs})") for i in (1, 2)]
+        paths = f"""if(pmod(bucket, 4) = 0, array(xxhash64(bucket, 1, {draw[0]}), xxhash64(bucket, 2, {draw[1]})),
+                    array(xxhash64(bucket, 1, {draw[0]})))"""
+        rows = materialise(rows.join(large, "bucket").select("bucket", "node", "n").join(sets, "node")
+                           .select("node", F.explode(F.expr(paths)).alias("bucket"), F.col("n").alias("was")), "split-buckets")
     return functools.reduce(DataFrame.unionByName, small)
 
 
@@ -212,21 +219,23 @@ def _exact_links(similarity: float) -> object:
     return compare
 
 
-def _shingle_table(docs: DataFrame, words: int) -> DataFrame:
-    """Replace the last column, a text, by its set of shingles."""
+def _shingle_table(docs: DataFrame, key: str, text: str, words: int, members: DataFrame) -> DataFrame:
+    """Shingles of the texts whose content is that of a cluster's member, and of few others: (node, content, shingles)."""
+    mask = docs.sparkSession.sparkContext.broadcast(hash_filter(members, "content"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for _, column in textscan.chunks(batch.column(batch.num_columns - 1)):
-                text, shingles = textscan.shingle_sets(textscan.words(column), words)
-                begin = np.searchsorted(text, np.arange(len(column) + 1))
-                sets += [shingles[i:j].tobytes() for i, j in zip(begin[:-1], begin[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sets, pa.binary())],
-                                             [*batch.schema.names[:-1], "shingles"])
+            for first, column in textscan.chunks(batch.column(1)):
+                content = _word_sequences(textscan.words(column))
+                some = np.flatnonzero(textscan.passes(mask.value, content))
+                text, shingles = textscan.shingle_sets(textscan.words(column.take(pa.array(some))), words)
+                begin = np.searchsorted(text, np.arange(len(some) + 1))
+                sets = [shingles[i:j].tobytes() for i, j in zip(begin[:-1], begin[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(some + first)), pa.array(content[some].view(np.int64)), pa.array(sets, pa.binary())],
+                    ["node", "content", "shingles"])
 
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in docs.schema.fields[:-1])
-    return docs.mapInArrow(cut, f"{fields}, shingles binary")
+    return docs.select(key, text).mapInArrow(cut, "node long, content long, shingles binary")
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
@@ -246,21 +255,20 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", word
     every = materialise(_sketch_table(docs, key, text, words), "text-sketches")
     keyed = every.filter("size > 0 and key is not null")
     # Texts of the same words are one node, named by their smallest key.
-    nodes = keyed.groupBy("content").agg(F.min(F.struct("key", "version", "size", "tokens")).alias("first"),
+    nodes = keyed.groupBy("content").agg(F.min(F.struct("size", "tokens")).alias("first"),
                                          F.count(F.lit(1)).alias("copies"), F.min("key").alias("node"))
     nodes = materialise(nodes.select("content", "node", "copies", "first.*"), "text-nodes")
     sets = nodes.select("node", "tokens")
     met = buckets(sets, runs, BUCKET, DEPTH).join(sets, "node")
     likely = components(met.groupBy("bucket").applyInArrow(_likely_links(similarity), "a long, b long"), "likely-clusters")
-    members = nodes.select("node", "copies", "size", "version").join(likely, "node")
+    members = nodes.select("content", "node", "copies", "size").join(likely, "node")
     # Compare inside clusters, block against block.
     parts = members.groupBy("component").agg(F.ceil(F.sum(F.greatest("size", F.lit(SMALL))) / BLOCK).alias("parts"))
     members = materialise(members.join(parts, "component"), "cluster-members")
-    texts = docs.select(F.col(key).alias("k"), F.xxhash64(text).alias("v"), F.col(text).alias("text")) \
-        .join(members, (F.col("k") == F.col("node")) & (F.col("v") == F.col("version"))) \
-        .dropDuplicates(["k", "v"]).select("node", "copies", "component", "parts", "text")
+    sets = _shingle_table(docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "key", "text", words, members) \
+        .join(members, ["node", "content"]).dropDuplicates(["node", "content"])
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    sets = _shingle_table(texts, words).withColumn("own", own)
+    sets = sets.withColumn("own", own)
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.struct(
         F.least("own", other).alias("low"), F.greatest("own", other).alias("high"),
         F.when(F.col("own") <= other, 0).otherwise(1).alias("side")))

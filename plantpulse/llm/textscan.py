@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 4 << 20
+FILTER_BITS = 24  # a filter of hashes has this many bits in all: 2 MB
 
 _CODES = np.arange(256, dtype=np.uint8)
 IS_WORD = ((_CODES >= 0x30) & (_CODES <= 0x39)) | ((_CODES >= 0x41) & (_CODES <= 0x5A)) \
@@ -35,6 +36,12 @@ _BYTE_VALUE = np.where(IS_WORD, mix(LOWER.astype(np.uint64) + np.uint64(1)), np.
 _POWERS = np.cumprod(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
 
 
+def passes(mask: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that a filter was made of."""
+    bits = hashes >> np.uint64(64 - FILTER_BITS)
+    return (mask[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
+
+
 @dataclass
 class Words:
     """Words of a chunk: text number, byte range in ``data`` and hash of each."""
