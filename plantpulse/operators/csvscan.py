@@ -17,12 +17,8 @@ from plantpulse.functions.timeparse import parse_iso_timestamp
 from plantpulse.operators.joins import broadcast_if_small
 
 TRAINING_TYPES = ("lathe", "mill", "saw", "laser")
-# Widest CSV row read by the quoted-field parser; extra fields are ignored.
-MAX_CSV_FIELDS = 32
-_CSV_FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_CSV_FIELDS))
-# RFC 4180 quoting: a quoted field may hold commas and doubled quotes.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A field with the comma before it; a quoted field may hold commas and doubled quotes.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def strip_cr(line: Column) -> Column:
@@ -32,8 +28,9 @@ def strip_cr(line: Column) -> Column:
 
 def quoted_fields(line: Column) -> Column:
     """Split one CSV line into an array of field texts, honouring quotes."""
-    parsed = F.from_csv(line, _CSV_FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_CSV_FIELDS)])
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    inner = lambda x: F.replace(x.substr(F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(fields, lambda x: F.when(x.rlike('(?s)^".*"$') & (F.length(x) > 1), inner(x)).otherwise(x))
 
 
 def plain_fields(line: Column) -> Column:
@@ -102,7 +99,7 @@ def training_rows(lines: DataFrame, types: tuple[str, ...] = TRAINING_TYPES) ->
     """
     files = files_ending(lines, *[f"{t}.csv" for t in types])
     text = strip_cr(F.col("line"))
-    headers = files.where(F.col("line_no") == 1).select("file", F.lower(text).alias("_header"))
+    headers = files.where(F.col("line_no") == 1).select("file", F.lower(text).alias("_header")).distinct()
     rows = files.select("line_id", "file", text.alias("_text")).join(
         broadcast_if_small(headers), "file", "left")
     kept = rows.where((F.col("_text") != "") & ~F.lower("_text").eqNullSafe(F.col("_header")))

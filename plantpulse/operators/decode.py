@@ -17,18 +17,14 @@ from plantpulse.functions.text import last_path_segment
 from plantpulse.functions.timeparse import parse_iso_timestamp
 
 # JSON fields of a machine payload, read as text so that numbers, quoted
-# numbers, NaN and null can be told apart after parsing. The corrupt-record
-# column is filled when the body is not a JSON object.
+# numbers, NaN and null can be told apart after parsing.
 MACHINE_BODY_SCHEMA = (
-    "current string, current_alert string, location string, name string, "
-    "state string, timestamp string, type string, _corrupt_record string"
+    "current: string, current_alert: string, location: string, name: string, "
+    "state: string, timestamp: string, type: string"
 )
 
-# Environment payload: three [time, value] pairs.
-ENV_BODY_SCHEMA = (
-    "humidity array<string>, pressure array<string>, temperature array<string>, "
-    "_corrupt_record string"
-)
+# Environment payload: three [time, value] pairs, as JSON text.
+ENV_BODY_SCHEMA = "humidity: string, pressure: string, temperature: string"
 
 READING_COLUMNS = [
     "poll_id", "machine_id", "fetched_at", "reading_time", "current",
@@ -39,7 +35,13 @@ ENV_COLUMNS = ["poll_id", "fetched_at", "readtime", "humidity", "pressure", "tem
 
 
 def _json_object(body: Column, schema: str) -> Column:
-    return F.from_json(body, schema, {"mode": "PERMISSIVE"})
+    """The body as a struct if it is one JSON object and nothing else, else NULL.
+
+    The parser ignores what follows a complete value. Inside an object in an
+    array, such text breaks the syntax and the whole becomes NULL.
+    """
+    wrapped = F.from_json(F.concat(F.lit('[{"x":'), body, F.lit("}]")), f"array<struct<x: struct<{schema}>>>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0)["x"])
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -59,10 +61,6 @@ def _parse_once(polls: DataFrame, schema: str) -> DataFrame:
     return _once(polls, "_j", _json_object(F.col("body"), schema))
 
 
-def _is_object(body: Column, parsed: Column) -> Column:
-    return body.isNotNull() & parsed.isNotNull() & parsed["_corrupt_record"].isNull()
-
-
 def classify_machine_polls(polls: DataFrame) -> DataFrame:
     """Add the decoded reading columns and ``reason`` to raw machine polls.
 
@@ -77,7 +75,7 @@ def classify_machine_polls(polls: DataFrame) -> DataFrame:
         parse_iso_timestamp(F.col("_j.timestamp")).alias("reading_time"),
         finite_double(F.col("_j.current")).alias("current"),
         finite_double(F.col("_j.current_alert")).alias("current_alert"),
-        _is_object(F.col("body"), F.col("_j")).alias("body_ok"),
+        F.col("_j").isNotNull().alias("body_ok"),
     )
     decoded = _once(_parse_once(polls, MACHINE_BODY_SCHEMA), "_d", fields)
     reason = (
@@ -134,11 +132,11 @@ def reading_minutes(polls: DataFrame) -> DataFrame:
     Covers polls with status 200 whose body is a JSON object with a string
     ``timestamp``; unparseable text yields NULL times rather than dropping.
     """
-    has_text = F.col("body").rlike(r'"timestamp"\s*:\s*"')
+    value = F.col("_j.timestamp")
     rows = (
-        _parse_once(polls.where(F.col("status") == 200).select("poll_id", "body"), MACHINE_BODY_SCHEMA)
-        .where(_is_object(F.col("body"), F.col("_j")) & F.col("_j.timestamp").isNotNull() & has_text)
-        .select("poll_id", F.col("_j.timestamp").alias("timestamp_text"))
+        _parse_once(polls.where(F.col("status") == 200).select("poll_id", "body"), "timestamp: variant")
+        .where(F.schema_of_variant(value) == "STRING")
+        .select("poll_id", value.cast("string").alias("timestamp_text"))
         .dropDuplicates(["poll_id"])
     )
     reading_time = parse_iso_timestamp(F.col("timestamp_text"))
@@ -161,13 +159,13 @@ def classify_env_polls(polls: DataFrame) -> DataFrame:
     number), ``time`` (the humidity pair's time unparseable). The reading time
     of a poll is the humidity pair's time; the other times are ignored.
     """
-    h, p, t = F.col("_j.humidity"), F.col("_j.pressure"), F.col("_j.temperature")
+    h, p, t = (F.from_json(f"_j.{name}", "array<string>") for name in ("humidity", "pressure", "temperature"))
     fields = F.struct(
         parse_iso_timestamp(F.get(h, 0), allow_space=True).alias("readtime"),
         finite_double(F.get(h, 1)).alias("humidity"),
         finite_double(F.get(p, 1)).alias("pressure"),
         finite_double(F.get(t, 1)).alias("temperature"),
-        _is_object(F.col("body"), F.col("_j")).alias("body_ok"),
+        F.col("_j").isNotNull().alias("body_ok"),
         (_pair_ok(h) & _pair_ok(p) & _pair_ok(t)).alias("pairs_ok"),
     )
     decoded = _once(_parse_once(polls, ENV_BODY_SCHEMA), "_d", fields)

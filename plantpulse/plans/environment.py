@@ -57,7 +57,7 @@ def machine_catalog(spark: SparkSession, folder: str, root: str = catalog.DEFAUL
 
 def catalog_changes(spark: SparkSession, folder: str, root: str = catalog.DEFAULT_API_ROOT) -> DataFrame:
     """Machines added or removed between consecutive good catalog fetches."""
-    return catalog.catalog_changes(read_table(spark, folder, "catalog_polls"), root)
+    return catalog.catalog_changes(read_table(spark, folder, "catalog_polls"), read_table(spark, folder, "sweep_pollers"), root)
 
 
 # Reference SQL (DuckDB, raw tables as views) stating each job's result.

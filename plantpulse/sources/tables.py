@@ -30,6 +30,12 @@ CATALOG_POLLS_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# One row per sweep: the poller that ran it.
+SWEEP_POLLERS_SCHEMA = T.StructType([
+    T.StructField("sweep_id", T.LongType()),
+    T.StructField("poller_id", T.LongType()),
+])
+
 # One row per GET of the environment sensor.
 ENV_POLLS_SCHEMA = T.StructType([
     T.StructField("poll_id", T.LongType()),
@@ -63,6 +69,7 @@ SPREAD_MAX_BYTES = 1 << 30
 SCHEMAS = {
     "machine_polls": MACHINE_POLLS_SCHEMA,
     "catalog_polls": CATALOG_POLLS_SCHEMA,
+    "sweep_pollers": SWEEP_POLLERS_SCHEMA,
     "env_polls": ENV_POLLS_SCHEMA,
     "export_lines": EXPORT_LINES_SCHEMA,
 }

@@ -1,115 +1,110 @@
-"""Stateful streaming aggregations with event-time watermarks.
-
-Each job de-duplicates redelivered copies on (poll_id, event time) under the
-event-time watermark (a copy repeats the row, so its event time is the
-same), aggregates by event time, and emits updated groups
-every micro-batch (update mode) into a keyed table where the newest version
-of a group wins. Groups are keyed by an event-time window, so Spark drops a
-group's state once the reading-time watermark passes its end.
-``lateness`` bounds how late (in reading time) a poll may arrive and still
-count; it also bounds the state kept.
+"""Running aggregates over the poll streams, exact for polls however late.
+
+Every job lands its accepted polls by hour of the reading time and recomputes
+the hours that a micro-batch touches (see :mod:`plantpulse.streaming.hourly`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.operators import decode
-from plantpulse.operators.alarms import is_alarm
+from plantpulse.operators.alarms import alarm_counts_by_hour
+from plantpulse.operators.environment import latest_per_hour
+from plantpulse.operators.windows import sliding_windows
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.sinks import KeyedTable, state_partitions, upsert_batch
-
-DEFAULT_LATENESS = "6 hours"
-
-
-def accepted_machine_stream(spark: SparkSession, source: str, lateness: str,
-                            max_files_per_trigger: int | None = None,
-                            event_time: str = "reading_time") -> DataFrame:
-    """Accepted readings of the machine stream, copies dropped, watermarked.
-
-    ``event_time`` is ``reading_time`` or ``minute`` (the reading's UTC
-    minute, for joins by minute).
-    """
-    polls = stream_table(spark, source, "machine_polls", max_files_per_trigger)
-    accepted = decode.classify_machine_polls(polls).where(F.col("reason").isNull()).withColumn(
-        "minute", F.date_trunc("minute", "reading_time"))
-    return accepted.withWatermark(event_time, lateness).dropDuplicates(["poll_id", event_time])
-
-
-def accepted_env_stream(spark: SparkSession, source: str, lateness: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Accepted sensor polls of the environment stream, copies dropped, watermarked."""
-    polls = stream_table(spark, source, "env_polls", max_files_per_trigger)
-    accepted = decode.classify_env_polls(polls).where(F.col("reason").isNull())
-    return accepted.withWatermark("readtime", lateness).dropDuplicates(["poll_id", "readtime"])
-
-
-def _upsert_updates(stream: DataFrame, table: KeyedTable, checkpoint: str, name: str,
-                    available_now: bool, trigger: str, partitions: int | None = None) -> StreamingQuery:
+from plantpulse.streaming.hourly import HOUR, HourTable, columns, hour_of, hours_in, start_batches
+
+READINGS = columns(
+    "poll_id long, machine_id string, reading_time timestamp, fetched_at timestamp, current double, "
+    "current_alert double, location string, name string, state string, type string")
+ENVIRONMENT = columns(
+    "poll_id long, fetched_at timestamp, readtime timestamp, humidity double, pressure double, temperature double")
+
+
+def land_readings(polls: DataFrame, batch_id: int, out: str) -> tuple[HourTable, list[int]]:
+    """Add a batch's accepted machine polls to the log; the hours that they fall in."""
+    log = HourTable(f"{out}/readings_log", READINGS)
+    rows = decode.accepted_readings(polls, READINGS.names).withColumn(HOUR, hour_of(F.col("reading_time"))).persist()
+    try:
+        hours = hours_in(rows)
+        if hours:
+            log.write(rows, batch_id)
+    finally:
+        rows.unpersist()
+    return log, hours
+
+
+def land_environment(polls: DataFrame, batch_id: int, out: str) -> tuple[HourTable, list[int]]:
+    """Add a batch's accepted sensor polls to the log; the hours that they fall in."""
+    log = HourTable(f"{out}/environment_log", ENVIRONMENT)
+    rows = decode.accepted_env(polls).withColumn(HOUR, hour_of(F.col("readtime"))).persist()
+    try:
+        hours = hours_in(rows)
+        if hours:
+            log.write(rows, batch_id)
+    finally:
+        rows.unpersist()
+    return log, hours
+
+
+def once_each(log: HourTable, spark: SparkSession, hours: list[int]) -> DataFrame:
+    """Logged polls of the given hours, redelivered copies once."""
+    return log.read_hours(spark, hours).dropDuplicates(["poll_id"])
+
+
+def _start(spark: SparkSession, source: str, feed: str, land: Callable, compute: Callable, table: HourTable, time: str,
+           before: int, out: str, checkpoint: str, available_now: bool, trigger: str,
+           max_files_per_trigger: int | None) -> StreamingQuery:
+    """Recompute ``table`` for touched hours; a poll also touches the results of ``before`` earlier hours."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch, batch_id)
+        log, hours = land(batch, batch_id, out)
+        if not hours:
+            return
+        touched = sorted({h - i for h in hours for i in range(before + 1)})
+        rows = once_each(log, batch.sparkSession, [h + i for h in touched for i in range(before + 1)])
+        result = compute(rows).withColumn(HOUR, hour_of(F.col(time))).where(F.col(HOUR).isin(touched))
+        table.replace(result, touched, batch_id)
 
-    writer = (stream.writeStream.queryName(name).outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    with state_partitions(stream.sparkSession, partitions):
-        return writer.start()
+    stream = stream_table(spark, source, feed, max_files_per_trigger)
+    return start_batches(stream, handle, table.path.rsplit("/", 1)[-1], checkpoint, available_now, trigger)
 
 
-def sliding_average_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/sliding_average", ("machine_id", "window_start"), ("version",))
+def sliding_average_table(out: str) -> HourTable:
+    return HourTable(f"{out}/sliding_average", columns(
+        "machine_id string, window_start timestamp, window_end timestamp, n long, avg_current double"))
 
 
-def start_sliding_average(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          window: str = "60 seconds", slide: str = "1 second",
-                          lateness: str = DEFAULT_LATENESS, available_now: bool = False,
-                          trigger: str = "1 second",
-                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-machine mean current over sliding windows by reading time."""
-    readings = accepted_machine_stream(spark, source, lateness, max_files_per_trigger)
-    agg = readings.groupBy("machine_id", F.window("reading_time", window, slide).alias("w")).agg(
-        F.count("*").alias("n"), F.avg("current").alias("avg_current"))
-    rows = agg.select("machine_id", F.col("w.start").alias("window_start"),
-                      F.col("w.end").alias("window_end"), "n", "avg_current")
-    return _upsert_updates(rows, sliding_average_table(out), checkpoint, "stream_sliding_average",
-                           available_now, trigger)
+def start_sliding_average(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = False,
+                          trigger: str = "1 second", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-machine mean current over one-minute windows that slide every second, by reading time."""
+    return _start(spark, source, "machine_polls", land_readings, sliding_windows, sliding_average_table(out),
+                  "window_start", 1, out, checkpoint, available_now, trigger, max_files_per_trigger)
 
 
-def alarm_counts_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/alarm_counts", ("machine_id", "hour"), ("version",))
+def alarm_counts_table(out: str) -> HourTable:
+    return HourTable(f"{out}/alarm_counts", columns(
+        "machine_id string, hour timestamp, n_alarms long, max_excess double, last_alarm timestamp"))
 
 
-def start_alarm_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       lateness: str = DEFAULT_LATENESS, available_now: bool = False,
-                       trigger: str = "10 seconds",
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_alarm_counts(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = False,
+                       trigger: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running alarm counts per machine and UTC hour."""
-    alarms = accepted_machine_stream(spark, source, lateness, max_files_per_trigger).where(is_alarm())
-    agg = alarms.groupBy("machine_id", F.window("reading_time", "1 hour").alias("w")).agg(
-        F.count("*").alias("n_alarms"),
-        F.max(F.col("current") - F.col("current_alert")).alias("max_excess"),
-        F.max("reading_time").alias("last_alarm"))
-    rows = agg.select("machine_id", F.col("w.start").alias("hour"), "n_alarms", "max_excess", "last_alarm")
-    return _upsert_updates(rows, alarm_counts_table(out), checkpoint, "stream_alarm_counts",
-                           available_now, trigger)
+    return _start(spark, source, "machine_polls", land_readings, alarm_counts_by_hour, alarm_counts_table(out),
+                  "hour", 0, out, checkpoint, available_now, trigger, max_files_per_trigger)
 
 
-def env_latest_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/environment_latest", ("hour",), ("version",))
+def env_latest_table(out: str) -> HourTable:
+    return HourTable(f"{out}/environment_latest", columns(
+        "hour timestamp, readtime timestamp, pressure double, temperature double, humidity double"))
 
 
-def start_env_latest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     lateness: str = DEFAULT_LATENESS, available_now: bool = False,
-                     trigger: str = "10 seconds",
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_env_latest(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = False,
+                     trigger: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Latest sensor reading per UTC hour for a live dashboard."""
-    env = accepted_env_stream(spark, source, lateness, max_files_per_trigger)
-    values = F.struct("readtime", "pressure", "temperature", "humidity")
-    agg = env.groupBy(F.window("readtime", "1 hour").alias("w")).agg(
-        F.max_by(values, F.struct("readtime", "fetched_at", "poll_id")).alias("_v"))
-    rows = agg.select(F.col("w.start").alias("hour"), "_v.readtime", "_v.pressure", "_v.temperature",
-                      "_v.humidity")
-    return _upsert_updates(rows, env_latest_table(out), checkpoint, "stream_environment_latest",
-                           available_now, trigger)
+    return _start(spark, source, "env_polls", land_environment, latest_per_hour, env_latest_table(out),
+                  "hour", 0, out, checkpoint, available_now, trigger, max_files_per_trigger)

@@ -1,98 +1,81 @@
 """Live minute alignment of the two feeds, and model-based alerts on it.
 
-Both feeds are streams. Accepted readings, keyed by their UTC minute, join
-accepted sensor polls on ``minute == readtime``: a stream-stream inner join
-whose condition equates the two event-time columns, so Spark drops buffered
-rows of either side once both watermarks pass their minute. A minute may be
-polled several times (with corrections fetched later); every joined version
-is upserted by poll id with the sensor poll's (fetched_at, poll_id) as the
-ordering, so each reading ends with the values of its minute's final
-env_data row, whichever feed arrived first.
+Both feeds arrive in one stream and land in logs by hour. The hours that a
+micro-batch touches, by either feed, are joined again on the minute, so each
+reading ends with its minute's final sensor values, whichever feed came first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.operators import model
-from plantpulse.operators.align import ALIGNED_COLUMNS, MACHINE_TYPES
-from plantpulse.streaming.aggregates import DEFAULT_LATENESS, accepted_env_stream, accepted_machine_stream
-from plantpulse.streaming.sinks import KeyedTable, state_partitions, upsert_batch
-
-ENV_ORDER = ["env_fetched_at", "env_poll_id"]
-
-
-def aligned_stream(spark: SparkSession, source: str, lateness: str = DEFAULT_LATENESS,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Joined rows of both feeds: ALIGNED_COLUMNS plus the sensor poll's order."""
-    readings = accepted_machine_stream(spark, source, lateness, max_files_per_trigger, "minute").select(
-        "poll_id", "machine_id", "type", "reading_time", "current", "minute")
-    env = accepted_env_stream(spark, source, lateness, max_files_per_trigger).select(
-        "readtime", "temperature", "pressure", "humidity",
-        F.col("fetched_at").alias("env_fetched_at"), F.col("poll_id").alias("env_poll_id"))
-    joined = readings.join(env, F.col("minute") == F.col("readtime"), "inner")
-    return joined.select(*ALIGNED_COLUMNS, *ENV_ORDER)
+from plantpulse.operators.align import MACHINE_TYPES, minute_join
+from plantpulse.operators.keyed import env_data_from_accepted
+from plantpulse.streaming.aggregates import land_environment, land_readings, once_each
+from plantpulse.streaming.hourly import HOUR, HourTable, columns, hour_of, start_batches
+from plantpulse.streaming.relay import raw_feeds
 
 
-def alignment_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/minute_alignment", ("poll_id",), tuple(ENV_ORDER))
+def _start(spark: SparkSession, source: str, result: Callable[[DataFrame], DataFrame], table: HourTable, out: str,
+           checkpoint: str, available_now: bool, trigger: str, max_files_per_trigger: int | None) -> StreamingQuery:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        readings, hours = land_readings(batch.where("feed = 'machine'"), batch_id, out)
+        environment, more = land_environment(batch.where("feed = 'environment'"), batch_id, out)
+        touched = sorted({*hours, *more})
+        if touched:
+            env = env_data_from_accepted(once_each(environment, batch.sparkSession, touched))
+            aligned = minute_join(once_each(readings, batch.sparkSession, touched), env)
+            table.replace(result(aligned).withColumn(HOUR, hour_of(F.col("reading_time"))), touched, batch_id)
 
+    return start_batches(raw_feeds(spark, source, max_files_per_trigger), handle, table.path.rsplit("/", 1)[-1],
+                         checkpoint, available_now, trigger)
 
-def _start_upsert(rows: DataFrame, table: KeyedTable, checkpoint: str, name: str,
-                  available_now: bool, trigger: str) -> StreamingQuery:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch, batch_id)
 
-    writer = (rows.writeStream.queryName(name).outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(handle))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    with state_partitions(rows.sparkSession, None):
-        return writer.start()
+def alignment_table(out: str) -> HourTable:
+    return HourTable(f"{out}/minute_alignment", columns(
+        "poll_id long, machine_id string, type string, reading_time timestamp, current double, readtime timestamp, "
+        "temperature double, pressure double, humidity double"))
 
 
-def start_minute_alignment(spark: SparkSession, source: str, out: str, checkpoint: str,
-                           lateness: str = DEFAULT_LATENESS, available_now: bool = False,
-                           trigger: str = "10 seconds",
-                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+def start_minute_alignment(spark: SparkSession, source: str, out: str, checkpoint: str, available_now: bool = False,
+                           trigger: str = "10 seconds", max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Continuously pair readings with their minute's sensor reading."""
-    rows = aligned_stream(spark, source, lateness, max_files_per_trigger)
-    return _start_upsert(rows, alignment_table(out), checkpoint, "stream_minute_alignment",
-                         available_now, trigger)
+    return _start(spark, source, lambda aligned: aligned, alignment_table(out), out, checkpoint, available_now, trigger,
+                  max_files_per_trigger)
 
 
 def read_alignment(spark: SparkSession, out: str) -> DataFrame:
-    return alignment_table(out).read(spark, ALIGNED_COLUMNS)
+    return alignment_table(out).read(spark)
 
 
-def alerts_table(out: str) -> KeyedTable:
-    return KeyedTable(f"{out}/preventive_alerts", ("poll_id",), tuple(ENV_ORDER))
+def alerts_table(out: str) -> HourTable:
+    return HourTable(f"{out}/preventive_alerts", columns(
+        "poll_id long, machine_id string, type string, reading_time timestamp, current double, "
+        "predicted_current double, residual double"))
 
 
 def start_preventive_alerts(spark: SparkSession, source: str, models: DataFrame, out: str,
-                            checkpoint: str, k: float = 3.0, lateness: str = DEFAULT_LATENESS,
-                            available_now: bool = False, trigger: str = "10 seconds",
+                            checkpoint: str, k: float = 3.0, available_now: bool = False, trigger: str = "10 seconds",
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Score live aligned readings with saved models and record departures.
+    """Score live aligned readings with saved models and record those that depart by over ``k`` times the model's error.
 
-    ``models`` is the loaded model table (one row per type, loaded once and
-    broadcast). Every scored version of a reading is upserted with its alert
-    flag; the final alert set keeps readings whose winning version alerts.
+    ``models`` is the loaded model table, one row per machine type.
     """
-    rows = aligned_stream(spark, source, lateness, max_files_per_trigger).where(
-        (F.col("current") > 0) & F.col("type").isin(*MACHINE_TYPES))
-    table = F.broadcast(models.select("type", "weights", "rmse"))
-    scored = model.predict(model.with_features(rows), table)
-    residual = F.col("current") - F.col("prediction")
-    out_rows = scored.select(
-        "poll_id", "machine_id", "type", "reading_time", "current",
-        F.col("prediction").alias("predicted_current"), residual.alias("residual"),
-        (F.abs(residual) > F.lit(k) * F.col("rmse")).alias("alert"), *ENV_ORDER)
-    return _start_upsert(out_rows, alerts_table(out), checkpoint, "preventive_alerts",
-                         available_now, trigger)
+    def alerts(aligned: DataFrame) -> DataFrame:
+        rows = aligned.where((F.col("current") > 0) & F.col("type").isin(*MACHINE_TYPES))
+        scored = model.predict(model.with_features(rows), models.select("type", "weights", "rmse"))
+        residual = F.col("current") - F.col("prediction")
+        return scored.where(F.abs(residual) > F.lit(k) * F.col("rmse")).select(
+            "poll_id", "machine_id", "type", "reading_time", "current", F.col("prediction").alias("predicted_current"),
+            residual.alias("residual"))
+
+    return _start(spark, source, alerts, alerts_table(out), out, checkpoint, available_now, trigger, max_files_per_trigger)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    cols = ["machine_id", "type", "reading_time", "current", "predicted_current", "residual", "alert"]
-    return alerts_table(out).read(spark, cols).where(F.col("alert")).drop("alert")
+    return alerts_table(out).read(spark)

@@ -1,0 +1,97 @@
+"""Tables kept by hour, for streams whose results must count late rows.
+
+A stream lands the accepted rows of each micro-batch in a log by hour of their
+event time. It then recomputes the hours that the batch has touched from the
+log and replaces them in the result table. State lives in these tables, not
+in memory: a poll that arrives days late only opens its hour again, so the
+result doesn't depend on arrival order, batch boundaries or restarts.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from plantpulse.functions.timeparse import floor_div
+
+HOUR_MICROS = 3_600_000_000
+HOUR, BATCH = "_hour", "_batch"
+
+
+_TYPES = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampType()}
+
+
+def columns(text: str) -> T.StructType:
+    """Schema of a table from "name type, name type"."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in text.split(", "))])
+
+
+def hour_of(time: Column) -> Column:
+    """Number of the UTC hour since 1970."""
+    return floor_div(F.unix_micros(time), HOUR_MICROS)
+
+
+def hours_in(rows: DataFrame) -> list[int]:
+    """The different hours of a micro-batch: a handful, whatever its size."""
+    return sorted(r[0] for r in rows.select(HOUR).distinct().collect())
+
+
+@dataclass(frozen=True)
+class HourTable:
+    """Parquet folders ``_hour=<n>/_batch=<id>``; repeating a batch replaces its own folders."""
+
+    path: str
+    schema: T.StructType
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Write rows with an ``_hour`` column, spread over tasks also when they share one hour."""
+        (rows.select(*self.schema.names, HOUR, F.lit(int(batch)).alias(BATCH)).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HOUR, BATCH).parquet(self.path))
+
+    def _full_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(HOUR, T.LongType()), T.StructField(BATCH, T.LongType())])
+
+    def read_hours(self, spark: SparkSession, hours: Iterable[int]) -> DataFrame:
+        """All rows of the given hours; only their folders are listed."""
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        paths = [p for p in (f"{self.path}/{HOUR}={h}" for h in sorted(set(hours))) if files.exists(folder(p))]
+        if not paths:
+            return spark.createDataFrame([], self._full_schema())
+        return spark.read.schema(self._full_schema()).option("basePath", self.path).parquet(*paths)
+
+    def replace(self, rows: DataFrame, hours: Iterable[int], batch: int) -> None:
+        """Make ``rows`` the whole content of the given hours; an hour without rows becomes empty."""
+        marks = rows.sparkSession.createDataFrame([(h,) for h in hours], f"{HOUR} long")
+        self.write(rows.unionByName(marks, allowMissingColumns=True), batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The latest content of every hour; no rows if nothing was written yet."""
+        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+            return spark.createDataFrame([], self.schema)
+        rows = spark.read.schema(self._full_schema()).parquet(self.path)
+        last = rows.groupBy(HOUR).agg(F.max(BATCH).alias(BATCH))
+        return rows.join(last, [HOUR, BATCH]).where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
+
+
+def start_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str, checkpoint: str,
+                  available_now: bool, trigger: str) -> StreamingQuery:
+    """Start a stream that hands its micro-batches to ``handle``, each computed once."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(once)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()

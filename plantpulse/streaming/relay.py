@@ -2,10 +2,9 @@
 
 Decoding and analysis then run as separate jobs that read the log as a
 stream (``read_relay_stream``), so a bad parser release never loses input.
-The file sink commits each micro-batch through its metadata log, which makes
-landing exactly-once across restarts; redelivered copies of a poll (same
-feed, poll id and fetch time) are dropped by a watermark-bounded
-de-duplication on the fetch time, so state stays small.
+A redelivered copy of a poll repeats its fetch time, so it is enough to compare
+a micro-batch with the log of the hours that it covers: no copy is kept, and no
+poll is lost however late it comes.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.sinks import state_partitions
+from plantpulse.streaming.hourly import BATCH, HOUR, HourTable, hour_of, hours_in, start_batches
 
 RELAY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -27,10 +26,6 @@ RELAY_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 RELAY_COLUMNS = [f.name for f in RELAY_SCHEMA.fields]
-# How long a poll id is remembered for dropping redelivered copies, in
-# fetch time; copies repeat the original row, fetch time included.
-COPY_HORIZON = "2 hours"
-
 
 def raw_feeds(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both feeds as one stream of raw rows tagged with their feed."""
@@ -46,24 +41,27 @@ def start_relay(spark: SparkSession, source: str, log_path: str, checkpoint: str
                 available_now: bool = False, trigger: str = "10 seconds",
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every distinct poll of both feeds to the Parquet log at ``log_path``."""
-    rows = (
-        raw_feeds(spark, source, max_files_per_trigger)
-        .withWatermark("fetched_at", COPY_HORIZON)
-        .dropDuplicatesWithinWatermark(["feed", "poll_id"])
-    )
-    writer = (rows.writeStream.queryName("relay_raw_payloads").format("parquet")
-              .option("checkpointLocation", checkpoint).partitionBy("feed").outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    with state_partitions(spark, None):
-        return writer.start(log_path)
+    log = relay_log(log_path)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["feed", "poll_id"]).withColumn(HOUR, hour_of(F.col("fetched_at")))
+        earlier = log.read_hours(batch.sparkSession, hours_in(rows)).where(F.col(BATCH) != batch_id)
+        log.write(rows.join(earlier.select("feed", "poll_id"), ["feed", "poll_id"], "left_anti"), batch_id)
+
+    return start_batches(raw_feeds(spark, source, max_files_per_trigger), land, "relay_raw_payloads", checkpoint,
+                         available_now, trigger)
+
+
+def relay_log(log_path: str) -> HourTable:
+    return HourTable(log_path, RELAY_SCHEMA)
 
 
 def read_relay(spark: SparkSession, log_path: str) -> DataFrame:
-    """The log's committed content as a table."""
+    """The log's content as a table."""
     return spark.read.schema(RELAY_SCHEMA).parquet(log_path).select(*RELAY_COLUMNS)
 
 
 def read_relay_stream(spark: SparkSession, log_path: str, feed: str | None = None) -> DataFrame:
     """The log as a stream for downstream jobs, optionally one feed only."""
-    stream = spark.readStream.schema(RELAY_SCHEMA).parquet(log_path)
+    stream = spark.readStream.schema(RELAY_SCHEMA).parquet(log_path).select(*RELAY_COLUMNS)
     return stream.where(F.col("feed") == feed) if feed else stream

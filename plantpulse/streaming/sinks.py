@@ -11,7 +11,6 @@ gathers one key's rows in a task. ``compact`` folds all versions into one.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,36 +67,3 @@ class KeyedTable:
 def non_empty(df: DataFrame) -> bool:
     """True when a micro-batch has rows (empty batches write nothing)."""
     return not df.isEmpty()
-
-
-def upsert_batch(table: KeyedTable, batch: DataFrame, version: int) -> None:
-    """foreachBatch body: write a non-empty micro-batch as one table version.
-
-    The batch is persisted first, so the emptiness check and the write
-    share one execution of the micro-batch plan (and its state updates).
-    """
-    batch.persist()
-    try:
-        if non_empty(batch):
-            table.upsert(batch, version)
-    finally:
-        batch.unpersist()
-
-
-
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start a stateful query with ``n`` state partitions (default: the
-    cluster's parallelism).
-
-    A streaming query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in
-    its checkpoint; the session value is restored once the query started.
-    """
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)

@@ -100,3 +100,42 @@ def test_compaction_keeps_the_resolved_table(spark, odd):
     compacted = spark.read.parquet(table.version_path(1 << 50))
     assert compacted.count() == len(before)
     assert rows_of(collect.read_machine_data(spark, table_dir)) == before
+
+
+def test_streams_count_late_rows(spark, sf001, tmp_path):
+    """Three files that each cover the whole week, one per micro-batch, give the batch results."""
+    for feed in ("machine_polls", "env_polls"):
+        polls = read_table(spark, sf001, feed)
+        for i in range(3):
+            polls.where(F.pmod("poll_id", F.lit(3)) == i).write.parquet(f"{tmp_path}/in/{feed}-{i}.parquet")
+    source = f"{tmp_path}/in"
+
+    def run(start, *args):
+        start(spark, source, *args, available_now=True, max_files_per_trigger=1).awaitTermination()
+
+    from plantpulse.operators.alarms import alarm_counts_by_hour
+    from plantpulse.streaming import aggregates, alignment, relay
+
+    run(relay.start_relay, f"{tmp_path}/log", f"{tmp_path}/c1")
+    got = relay.read_relay(spark, f"{tmp_path}/log")
+    n = sum(read_table(spark, sf001, t).select("poll_id").distinct().count() for t in ("machine_polls", "env_polls"))
+    assert got.count() == got.select("feed", "poll_id").distinct().count() == n
+    run(aggregates.start_alarm_counts, f"{tmp_path}/counts", f"{tmp_path}/c2")
+    assert same(aggregates.alarm_counts_table(f"{tmp_path}/counts").read(spark),
+                alarm_counts_by_hour(machines.readings(spark, sf001)), ["max_excess"])
+    run(alignment.start_minute_alignment, f"{tmp_path}/aligned", f"{tmp_path}/c3")
+    assert same(alignment.read_alignment(spark, f"{tmp_path}/aligned"), analysis.minute_join(spark, sf001))
+
+
+def test_alarm_stream_survives_rejected_polls(spark, sf001, tmp_path):
+    """A micro-batch without any accepted poll changes nothing; a table without rows can be read."""
+    from plantpulse.streaming import alarms
+
+    polls = read_table(spark, sf001, "machine_polls")
+    polls.where("status <> 200").write.parquet(f"{tmp_path}/in/machine_polls-0.parquet")
+    for _ in range(2):
+        alarms.start_alarm_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/c", available_now=True).awaitTermination()
+    assert alarms.read_moving_average(spark, f"{tmp_path}/out").count() == 0
+    polls.where("status = 200").write.parquet(f"{tmp_path}/in/machine_polls-1.parquet")
+    alarms.start_alarm_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/c", available_now=True).awaitTermination()
+    assert same(alarms.read_moving_average(spark, f"{tmp_path}/out"), streams.alarm_moving_average(spark, sf001), ["avg_current"])
