@@ -11,14 +11,13 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 
 
-def line_key(line: Column) -> Column:
-    """Hash by which lines count as equal: letter case and the amount of white space don't matter."""
-    return F.xxhash64(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))))
-
-
 def lines_of(text: Column) -> Column:
-    """Keys of a text's lines in order; null for blank lines."""
-    return F.transform(F.split(text, "\n"), lambda x: F.when(F.trim(F.regexp_replace(x, r"\s+", " ")) != "", line_key(x)))
+    """Hashes of a text's lines in order; null for blank lines.
+
+    Letter case and the amount of white space make no difference.
+    """
+    plain = F.transform(F.split(text, "\n"), lambda x: F.lower(F.trim(F.regexp_replace(x, r"\s+", " "))))
+    return F.transform(plain, lambda x: F.when(x != "", F.xxhash64(x)))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -52,6 +51,7 @@ def remove_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text",
     found = docs.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), F.xxhash64(site).alias("site"),
                         F.col(site).isNull().alias("nowhere"), F.explode(lines_of(F.col(text))).alias("line")) \
         .filter("line is not null")
+    found = materialise(found, "line-keys")
     sites = found.select("line", F.when(~F.col("nowhere"), F.col("site")).alias("site"))
     several = sites.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).filter("a != b")
     several = materialise(several.select("line"), "lines-of-several-sites")

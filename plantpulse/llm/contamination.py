@@ -25,9 +25,9 @@ WINDOW = 10
 SHINGLE = 3
 
 
-def _shingles(found: textscan.Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shingles(found: textscan.Words, sizes: tuple[int, ...] = (SHINGLE, 1)) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Shingles for joining: three words, and single words for items shorter than that."""
-    for n in (SHINGLE, 1):
+    for n in sizes:
         first, hashes = textscan.ngrams(found, n)
         yield n, first, hashes
 
@@ -71,7 +71,7 @@ def item_windows(items: DataFrame, key: str, text: str, window: int) -> DataFram
     return items.select(key, text).mapInArrow(cut, f"item {kind}, words string, size int, shingle long, place int")
 
 
-def shingle_counts(docs: DataFrame, text: str, mask: np.ndarray) -> DataFrame:
+def shingle_counts(docs: DataFrame, text: str, mask: np.ndarray, sizes: tuple[int, ...]) -> DataFrame:
     """How often the shingles that pass the filter occur in all documents: shingle, n."""
     mask = docs.sparkSession.sparkContext.broadcast(mask)
 
@@ -79,14 +79,14 @@ def shingle_counts(docs: DataFrame, text: str, mask: np.ndarray) -> DataFrame:
         for batch in batches:
             for _, column in textscan.chunks(batch.column(0)):
                 found = textscan.words(column)
-                passed = np.concatenate([h[textscan.passes(mask.value, h)] for _, _, h in _shingles(found)])
+                passed = np.concatenate([h[textscan.passes(mask.value, h)] for _, _, h in _shingles(found, sizes)])
                 shingles, n = np.unique(passed, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64)), pa.array(n)], ["shingle", "n"])
 
     return docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
 
 
-def _candidates(docs: DataFrame, key: str, text: str, mask: np.ndarray, window: int) -> DataFrame:
+def _candidates(docs: DataFrame, key: str, text: str, mask: np.ndarray, window: int, sizes: tuple[int, ...]) -> DataFrame:
     """Number of words of every document (shingle null), and the surroundings of each shingle that passes the filter."""
     mask = docs.sparkSession.sparkContext.broadcast(mask)
     names = ["key", "version", "n_words", "shingle", "at", "before", "after"]
@@ -102,7 +102,7 @@ def _candidates(docs: DataFrame, key: str, text: str, mask: np.ndarray, window:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)), pa.array(counts),
                      pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int64()), none, none], names)
-                for n, first, hashes in _shingles(found):
+                for n, first, hashes in _shingles(found, sizes):
                     passed = np.flatnonzero(textscan.passes(mask.value, hashes))
                     for some in np.array_split(passed, len(passed) // 20_000 + 1):
                         at, text_of = first[some], found.text[first[some]]
@@ -132,11 +132,12 @@ def find_contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", t
     spark = docs.sparkSession
     ship_package(spark)
     windows = materialise(item_windows(items, item_key, item_text, window), "benchmark-windows")
-    counts = shingle_counts(docs, text, hash_filter(windows, "shingle"))
+    sizes = (SHINGLE,) if windows.filter(F.col("size") < SHINGLE).isEmpty() else (SHINGLE, 1)
+    counts = shingle_counts(docs, text, hash_filter(windows, "shingle"), sizes)
     rarest = Window.partitionBy("words").orderBy(F.coalesce("n", F.lit(0)), "place")
     shingles = windows.select("words", "size", "shingle", "place").distinct().join(counts, "shingle", "left")
     prefix = materialise(shingles.withColumn("r", F.row_number().over(rarest)).filter("r = 1").drop("r", "n"), "window-prefixes")
-    found = materialise(_candidates(docs, key, text, hash_filter(prefix, "shingle"), window), "shingle-candidates")
+    found = materialise(_candidates(docs, key, text, hash_filter(prefix, "shingle"), window, sizes), "shingle-candidates")
     # Length and position: as many words must precede and follow the shingle as in the window.
     near = found.filter("shingle is not null").join(prefix, "shingle").filter("at >= place")
     cut = functools.partial(F.call_function, "substring_index")
