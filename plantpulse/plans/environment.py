@@ -124,8 +124,9 @@ FROM members WHERE machine_id IS NOT NULL GROUP BY machine_id
 
 CATALOG_CHANGES_SQL = f"""
 WITH {_CATALOG_MEMBERS},
-fetches AS (SELECT DISTINCT sweep_id, fetched_at FROM good),
-pairs AS (SELECT sweep_id, fetched_at, lag(sweep_id) OVER (ORDER BY fetched_at, sweep_id) AS prev FROM fetches),
+fetches AS (SELECT DISTINCT g.sweep_id, g.fetched_at, p.poller_id FROM good g LEFT JOIN sweep_pollers p USING (sweep_id)),
+pairs AS (SELECT sweep_id, fetched_at,
+                 lag(sweep_id) OVER (PARTITION BY poller_id ORDER BY fetched_at, sweep_id) AS prev FROM fetches),
 sets AS (SELECT DISTINCT sweep_id, machine_id FROM members WHERE machine_id IS NOT NULL)
 SELECT p.sweep_id, p.fetched_at, s.machine_id, 'added' AS change FROM pairs p JOIN sets s ON s.sweep_id = p.sweep_id
 WHERE p.prev IS NOT NULL AND s.machine_id NOT IN (SELECT machine_id FROM sets WHERE sweep_id = p.prev)

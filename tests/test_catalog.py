@@ -35,5 +35,17 @@ def test_machine_catalog(spark):
 
 
 def test_catalog_changes(spark):
-    got = sorted((r.sweep_id, r.machine_id, r.change) for r in catalog.catalog_changes(polls(spark)).collect())
+    """Sweeps without a known poller form one history; fetches of another poller don't come between."""
+    none = spark.createDataFrame([], "sweep_id long, poller_id long")
+    got = sorted((r.sweep_id, r.machine_id, r.change) for r in catalog.catalog_changes(polls(spark), none).collect())
     assert got == [(2, "a", "removed"), (2, "c", "added"), (4, "b", "removed"), (4, "d", "added")]
+    pollers = spark.createDataFrame([(1, 7), (2, 8), (4, 7)], "sweep_id long, poller_id long")
+    got = sorted((r.sweep_id, r.machine_id, r.change) for r in catalog.catalog_changes(polls(spark), pollers).collect())
+    assert got == [(4, "a", "removed"), (4, "b", "removed"), (4, "c", "added"), (4, "d", "added")]
+
+
+def test_list_must_hold_strings_only(spark):
+    """Numbers in the list, or text after it, make a fetch a failed one."""
+    rows = [(i, t(i), 200, body) for i, body in enumerate(['[1, 2]', '["$API_ROOT/machine/a"] x', '["$API_ROOT/machine/b"]', '[]'])]
+    good = catalog.good_fetches(spark.createDataFrame(rows, CATALOG_POLLS_SCHEMA))
+    assert sorted(r.sweep_id for r in good.collect()) == [2, 3]
