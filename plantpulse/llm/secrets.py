@@ -40,7 +40,7 @@ def entropy_windows(text: str, window: int, least: float) -> Iterator[tuple[int,
     The Shannon entropy of a window is log n - sum(c log c) / n over its
     character counts; moving on by one character changes two counts.
     """
-    cost = [0.0] + [c * math.log2(c) for c in range(1, window + 1)]
+    cost = [0.0] + [c * math.log2(c) for c in range(1, window + 2)]  # one more while the window moves on
     counts: dict[str, int] = {}
     total, start, end = 0.0, -1, -1
     for i, char in enumerate(text):
