@@ -3,8 +3,8 @@ correlation and training inputs built on it.
 
 The join is an inner equi-join on the minute, not nearest-neighbour: a
 reading in a minute without an env_data row is dropped. env_data has one row
-per minute (a bounded dimension: 525,600 rows a year), so it is broadcast
-after a size check; the reading side is never shuffled for the join.
+per minute (525,600 rows a year): given as a stored table, its size is
+known and Spark broadcasts it, so that the readings aren't shuffled for the join.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.functions.stats import pearson
-from plantpulse.operators.joins import broadcast_if_small
 
 MACHINE_TYPES = ("lathe", "mill", "saw", "laser")
 FEATURES = ("temperature", "pressure", "humidity")
@@ -23,7 +22,7 @@ ALIGNED_COLUMNS = ["poll_id", "machine_id", "type", "reading_time", "current",
 
 def minute_join(readings: DataFrame, env_data: DataFrame) -> DataFrame:
     """Readings joined to the env_data row of their UTC minute."""
-    env = broadcast_if_small(env_data.select("readtime", *FEATURES))
+    env = env_data.select("readtime", *FEATURES)
     keyed = readings.withColumn("readtime", F.date_trunc("minute", "reading_time"))
     return keyed.join(env, "readtime").select(*ALIGNED_COLUMNS)
 
@@ -51,6 +50,6 @@ def hourly_current_environment(typed_running: DataFrame, env_hourly: DataFrame)
     """Hourly mean current per type next to the hour's mean environment."""
     current = typed_running.groupBy("type", F.date_trunc("hour", "reading_time").alias("hour")).agg(
         F.count("*").alias("n_readings"), F.avg("current").alias("avg_current"))
-    env = broadcast_if_small(env_hourly.select("hour", *[f"avg_{f}" for f in FEATURES]))
+    env = env_hourly.select("hour", *[f"avg_{f}" for f in FEATURES])
     return current.join(env, "hour").select(
         "type", "hour", "n_readings", "avg_current", "avg_temperature", "avg_pressure", "avg_humidity")

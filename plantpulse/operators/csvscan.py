@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plantpulse.functions.numbers import decimal_or_null
 from plantpulse.functions.text import trim_ws
 from plantpulse.functions.timeparse import parse_iso_timestamp
-from plantpulse.operators.joins import broadcast_if_small
+from plantpulse.operators.joins import settled
 
 TRAINING_TYPES = ("lathe", "mill", "saw", "laser")
 # A field with the comma before it; a quoted field may hold commas and doubled quotes.
@@ -53,7 +53,7 @@ def _with_header(lines: DataFrame, split) -> DataFrame:
         "file", F.transform(split(text), lambda c: F.lower(trim_ws(c))).alias("_names"))
     data = lines.where((F.col("line_no") != 1) & (text != "")).select(
         "line_id", "file", split(text).alias("_fields"))
-    return data.join(broadcast_if_small(headers), "file", "left")
+    return data.join(settled(headers, "csv-headers"), "file", "left")
 
 
 def _field(name: str) -> Column:
@@ -101,7 +101,7 @@ def training_rows(lines: DataFrame, types: tuple[str, ...] = TRAINING_TYPES) ->
     text = strip_cr(F.col("line"))
     headers = files.where(F.col("line_no") == 1).select("file", F.lower(text).alias("_header")).distinct()
     rows = files.select("line_id", "file", text.alias("_text")).join(
-        broadcast_if_small(headers), "file", "left")
+        settled(headers, "csv-headers"), "file", "left")
     kept = rows.where((F.col("_text") != "") & ~F.lower("_text").eqNullSafe(F.col("_header")))
     fields = plain_fields(F.col("_text"))
     values = [decimal_or_null(F.get(fields, i)) for i in range(4)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantpulse.operators.joins import broadcast_if_small
 
 MEASURES = ["temperature", "pressure", "humidity"]
 
@@ -47,15 +46,14 @@ def revisions(accepted: DataFrame) -> DataFrame:
 def minute_gaps(readings: DataFrame, env_data: DataFrame) -> DataFrame:
     """Minutes with machine readings but no env_data row.
 
-    Distinct machines per minute use a two-level aggregation; the env side
-    (one row per minute) is broadcast after a size check.
+    Distinct machines per minute use a two-level aggregation.
     """
     per_machine = readings.groupBy(
         F.date_trunc("minute", "reading_time").alias("minute"), "machine_id"
     ).agg(F.count("*").alias("_n"))
     per_minute = per_machine.groupBy("minute").agg(
         F.sum("_n").alias("n_readings"), F.count("machine_id").alias("n_machines"))
-    minutes = broadcast_if_small(env_data.select(F.col("readtime").alias("minute")))
+    minutes = env_data.select(F.col("readtime").alias("minute"))
     return per_minute.join(minutes, "minute", "left_anti")
 
 

@@ -1,24 +1,20 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Small join sides, computed once and of known size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension side, in rows, that is shipped to every executor. The
-# tables broadcast here (env_data, hourly summaries, model tables) have one
-# row per minute, hour or machine type: 525,600 minutes make a year of
-# env_data, about 25 MB as narrow rows.
-BROADCAST_ROW_LIMIT = 2_000_000
+from plantpulse.session import fresh_dir
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to shared storage once and read back.
 
-    The count is a cheap aggregate over a small side. Beyond the limit the
-    side is left to a shuffle join, where adaptive execution splits skewed
-    partitions.
+    Spark then knows the table's true size: it broadcasts the table within
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it. For sides
+    with few rows by their nature (one per minute, file or machine type) that
+    come from a costly plan over much larger input.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

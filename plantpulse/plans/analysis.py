@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantpulse.operators import align, decode, environment, quality
+from plantpulse.operators.joins import settled
 from plantpulse.plans.environment import ENV_DATA_SQL, env_data, env_polls
 from plantpulse.plans.machines import machine_polls, readings
 
@@ -14,7 +15,7 @@ ALIGN_INPUT = ["machine_id", "type", "reading_time", "current"]
 
 def minute_join(spark: SparkSession, folder: str) -> DataFrame:
     """Readings aligned with the environment reading of the same minute."""
-    return align.minute_join(readings(spark, folder, ALIGN_INPUT), env_data(spark, folder))
+    return align.minute_join(readings(spark, folder, ALIGN_INPUT), settled(env_data(spark, folder), "env-data"))
 
 
 def running_filter(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +47,10 @@ def correlations_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_current_environment(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly mean current per type beside the hour's mean environment."""
-    rows = running_filter(spark, folder).where(F.col("type").isin(*align.MACHINE_TYPES))
-    hourly = environment.hourly_summary(env_data(spark, folder))
-    return align.hourly_current_environment(rows, hourly)
+    env = settled(env_data(spark, folder), "env-data")
+    rows = align.running(align.minute_join(readings(spark, folder, ALIGN_INPUT), env)).where(
+        F.col("type").isin(*align.MACHINE_TYPES))
+    return align.hourly_current_environment(rows, environment.hourly_summary(env))
 
 
 def late_arrivals_report(spark: SparkSession, folder: str, threshold_seconds: float = 300) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plantpulse.operators import catalog, decode, environment, keyed
+from plantpulse.operators.joins import settled
 from plantpulse.plans.machines import readings
 from plantpulse.sources.tables import read_table
 
@@ -41,7 +42,7 @@ def environment_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def environment_minute_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes with machine readings but no environment reading."""
     rows = readings(spark, folder, ["machine_id", "reading_time"])
-    return environment.minute_gaps(rows, env_data(spark, folder))
+    return environment.minute_gaps(rows, settled(env_data(spark, folder), "env-data"))
 
 
 def environment_latest_per_hour(spark: SparkSession, folder: str) -> DataFrame:

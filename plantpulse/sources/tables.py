@@ -52,19 +52,14 @@ EXPORT_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
-# Column each table is spread on when it arrives as a few large row groups.
-SPREAD_KEYS = {
+# The id of each table. Its copies of a row share it, so every job gathers
+# rows by it before counting them once.
+ROW_KEYS = {
     "machine_polls": "poll_id",
     "catalog_polls": "sweep_id",
     "env_polls": "poll_id",
     "export_lines": "line_id",
 }
-# Inputs of at most this many files and bytes count as small: their scan
-# parallelism is bounded by a handful of row groups, so they are spread over
-# the cluster's cores before CPU-heavy parsing. Larger inputs already scan
-# in parallel and are never reshuffled.
-SPREAD_MAX_FILES = 16
-SPREAD_MAX_BYTES = 1 << 30
 
 SCHEMAS = {
     "machine_polls": MACHINE_POLLS_SCHEMA,
@@ -83,35 +78,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch scan of one raw table with its declared schema.
 
+    Rows are shuffled on the table's id right after the scan. The removal of
+    redelivered copies needs that shuffle anyway; done first, it also spreads
+    the costly parsing evenly, whatever the number of files and row groups.
+
     Also pins the session settings the jobs rely on (UTC time zone,
     adaptive execution), whoever created the session.
     """
     apply_runtime_conf(spark)
-    path = table_path(folder, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread_small_input(spark, df, path, SPREAD_KEYS.get(name))
-
-
-def _content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
-    """(file count, total bytes) under ``path`` from one file-system call."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    summary = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath)
-    return summary.getFileCount(), summary.getLength()
-
-
-def spread_small_input(spark: SparkSession, df: DataFrame, path: str, key: str | None) -> DataFrame:
-    """Hash-spread a small input on ``key`` over the default parallelism.
-
-    Partitioning on the table's id also satisfies the later
-    de-duplication by id, so that step needs no further exchange. Large
-    inputs are returned unchanged.
-    """
-    files, size = _content_summary(spark, path)
-    if files == 0 or files > SPREAD_MAX_FILES or size > SPREAD_MAX_BYTES:
-        return df
-    parts = spark.sparkContext.defaultParallelism
-    return df.repartition(parts, key) if key else df.repartition(parts)
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return df.repartition(ROW_KEYS[name]) if name in ROW_KEYS else df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,

@@ -40,10 +40,13 @@ def test_no_python_or_pair_joins(spark, sf001, name):
         assert operator not in plan, (name, operator)
 
 
-def test_flagship_has_two_exchanges_and_a_pruned_scan(spark, sf001):
+def test_flagship_shuffles_polls_once_and_prunes_the_scan(spark, sf001):
     df = machines.alarms_with_average(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") <= 2
+    df.collect()
+    plan = physical_plan(df).split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert len([line for line in shuffles if "poll_id" in line]) == 1
+    assert len(shuffles) <= 3  # polls, sums per machine and tick, buckets of ticks
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "sweep_id" not in read_schema and "body" in read_schema
 
