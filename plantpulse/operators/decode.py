@@ -38,10 +38,12 @@ def _json_object(body: Column, schema: str) -> Column:
     """The body as a struct if it is one JSON object and nothing else, else NULL.
 
     The parser ignores what follows a complete value. Inside an object in an
-    array, such text breaks the syntax and the whole becomes NULL.
+    array, such text breaks the syntax and the whole becomes NULL. The lambda
+    binds the parsed array, so that checking its size doesn't parse it again.
     """
     wrapped = F.from_json(F.concat(F.lit('[{"x":'), body, F.lit("}]")), f"array<struct<x: struct<{schema}>>>")
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0)["x"])
+    single = F.transform(F.array(wrapped), lambda w: F.when(F.size(w) == 1, F.get(w, 0)["x"]))
+    return F.get(single, 0)
 
 
 def _once(df: DataFrame, name: str, value: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plantpulse.operators.sequence import nearest_value
 
 MEASURES = ["temperature", "pressure", "humidity"]
 
@@ -65,3 +66,28 @@ def latest_per_hour(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy(F.date_trunc("hour", "readtime").alias("hour")).agg(
         F.max_by(values, order).alias("_w")
     ).select("hour", "_w.readtime", "_w.pressure", "_w.temperature", "_w.humidity")
+
+
+def fill_gaps(gaps: DataFrame, env_data: DataFrame) -> DataFrame:
+    """Environment of the minutes in ``gaps``, on the straight line between the nearest readings.
+
+    Nothing is extrapolated: before the first and after the last reading the
+    measures are null. Estimated minutes never serve as neighbours.
+    """
+    reading = F.struct("readtime", *MEASURES)
+    rows = gaps.select("minute", F.lit(None).cast("timestamp").alias("readtime"),
+                       *[F.lit(None).cast("double").alias(m) for m in MEASURES]).unionByName(
+        env_data.select(F.col("readtime").alias("minute"), "readtime", *MEASURES))
+    for name, later in (("_before", False), ("_after", True)):
+        rows = nearest_value(rows, name, F.when(F.col("readtime").isNotNull(), reading), [], ["minute"],
+                             F.date_trunc("day", "minute"), later)
+    start = F.unix_micros("_before.readtime")
+    share = (F.unix_micros("minute") - start) / (F.unix_micros("_after.readtime") - start)
+
+    def between(measure):
+        low, high = F.col(f"_before.{measure}"), F.col(f"_after.{measure}")
+        return (low + (high - low) * share).alias(measure)
+
+    return rows.where(F.col("readtime").isNull()).select(
+        "minute", F.col("_before.readtime").alias("before_readtime"), F.col("_after.readtime").alias("after_readtime"),
+        *[between(m) for m in MEASURES])

@@ -13,7 +13,8 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     Spark then knows the table's true size: it broadcasts the table within
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond it. For sides
     with few rows by their nature (one per minute, file or machine type) that
-    come from a costly plan over much larger input.
+    come from a costly plan over much larger input. Also for decoded rows that a
+    job reads more than once: a few narrow columns instead of the bodies.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)

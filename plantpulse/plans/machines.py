@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import alarms, decode, keyed
+from plantpulse.operators import alarms, decode, keyed, usage
+from plantpulse.operators.joins import settled
 from plantpulse.sources.tables import read_table
 
 
@@ -86,6 +87,18 @@ def machine_utilisation_daily(spark: SparkSession, folder: str) -> DataFrame:
     return alarms.machine_utilisation_daily(machine_data(spark, folder))
 
 
+def machine_ampere_hours(spark: SparkSession, folder: str, max_gap_seconds: float = 60) -> DataFrame:
+    """Daily charge per machine, each reading weighted by how long it held."""
+    data = machine_data(spark, folder).select("machine_id", "reading_time", "current")
+    return usage.ampere_hours(settled(data, "machine-data"), max_gap_seconds)
+
+
+def machine_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of failed polls per machine, with recovery and first cause."""
+    polls = decode.classify_machine_polls(machine_polls(spark, folder)).select("machine_id", "fetched_at", "poll_id", "reason")
+    return usage.outages(settled(polls.dropDuplicates(["poll_id"]), "polls"))
+
+
 def latest_machine_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Each machine's most recent accepted reading and its reading count."""
     cols = ["machine_id", "reading_time", "fetched_at", "current", "current_alert", "state", "type"]
@@ -154,6 +167,17 @@ FROM averaged WHERE current > current_alert
 QUALIFY row_number() OVER (PARTITION BY machine_id, reading_time ORDER BY fetched_at DESC, poll_id DESC) = 1
 """
 
+ALARM_ARRIVAL_AVERAGE_SQL = f"""
+WITH {_READINGS},
+averaged AS (
+  SELECT *, avg(current) OVER (PARTITION BY machine_id ORDER BY CAST(floor(epoch_us(fetched_at) / 1000000) AS BIGINT)
+                               RANGE BETWEEN 59 PRECEDING AND CURRENT ROW) AS avg_current
+  FROM readings)
+SELECT machine_id, reading_time, current, current_alert, location, name, state, type, avg_current
+FROM averaged WHERE current > current_alert
+QUALIFY row_number() OVER (PARTITION BY machine_id, reading_time ORDER BY fetched_at DESC, poll_id DESC) = 1
+"""
+
 ALARM_COUNTS_BY_MACHINE_HOUR_SQL = f"""
 WITH {_READINGS}
 SELECT machine_id, date_trunc('hour', reading_time) AS hour, count(*) AS n_readings,
@@ -225,3 +249,25 @@ SELECT machine_id, min(reading_time) AS episode_start, max(reading_time) AS epis
        (epoch_us(max(reading_time)) - epoch_us(min(reading_time))) / 1e6 AS duration_seconds
 FROM e GROUP BY machine_id, episode
 """
+
+MACHINE_AMPERE_HOURS_SQL = f"""
+WITH md AS ({MACHINE_DATA_SQL}),
+n AS (SELECT *, lead(reading_time) OVER (PARTITION BY machine_id ORDER BY reading_time) AS next FROM md),
+h AS (SELECT *, CASE WHEN next IS NULL THEN 0 ELSE least(epoch_us(next) - epoch_us(reading_time), 60000000) END / 1e6 AS held FROM n)
+SELECT machine_id, CAST(reading_time AS DATE) AS day, count(*) AS n_readings, sum(held) AS covered_seconds,
+       sum(current * held) / 3600 AS ampere_hours,
+       CASE WHEN sum(held) > 0 THEN sum(current * held) / sum(held) END AS avg_current
+FROM h GROUP BY ALL
+"""
+
+MACHINE_OUTAGES_SQL = f"""
+WITH p AS (SELECT DISTINCT poll_id, machine_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, reason
+           FROM ({decode.CLASSIFIED_MACHINE_POLLS_SQL}) c WHERE machine_id IS NOT NULL),
+r AS (SELECT *, count(*) FILTER (WHERE reason IS NULL) OVER w AS run,
+             min(CASE WHEN reason IS NULL THEN fetched_at END) OVER (
+               PARTITION BY machine_id ORDER BY fetched_at, poll_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_ok
+      FROM p WINDOW w AS (PARTITION BY machine_id ORDER BY fetched_at, poll_id ROWS UNBOUNDED PRECEDING))
+SELECT machine_id, arg_min(poll_id, (fetched_at, poll_id)) AS first_poll_id, min(fetched_at) AS started_at,
+       any_value(next_ok) AS recovered_at, count(*) AS n_failed, arg_min(reason, (fetched_at, poll_id)) AS first_reason
+FROM r WHERE reason IS NOT NULL GROUP BY machine_id, run
+"""

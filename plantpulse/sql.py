@@ -19,6 +19,7 @@ def oracle_queries() -> dict[str, str]:
         "trailing_average": machines.TRAILING_AVERAGE_SQL,
         "alarms_with_average": machines.ALARMS_WITH_AVERAGE_SQL,
         "alarm_moving_average": machines.ALARM_MOVING_AVERAGE_SQL,
+        "alarm_arrival_average": machines.ALARM_ARRIVAL_AVERAGE_SQL,
         "alarm_job_restart": machines.ALARM_MOVING_AVERAGE_SQL,
         "alarm_counts_by_machine_hour": machines.ALARM_COUNTS_BY_MACHINE_HOUR_SQL,
         "stream_alarm_counts": machines.STREAM_ALARM_COUNTS_SQL,
@@ -39,6 +40,11 @@ def oracle_queries() -> dict[str, str]:
         "environment_minute_gaps": environment.ENVIRONMENT_MINUTE_GAPS_SQL,
         "stream_environment_latest": environment.STREAM_ENVIRONMENT_LATEST_SQL,
         "machine_catalog": environment.MACHINE_CATALOG_SQL,
+        "sweep_poll_lists": environment.SWEEP_POLL_LISTS_SQL,
+        "sweep_coverage": environment.SWEEP_COVERAGE_SQL,
+        "fill_environment_gaps": environment.FILL_ENVIRONMENT_GAPS_SQL,
+        "machine_ampere_hours": machines.MACHINE_AMPERE_HOURS_SQL,
+        "machine_outages": machines.MACHINE_OUTAGES_SQL,
         "catalog_changes": environment.CATALOG_CHANGES_SQL,
         "minute_join": analysis.MINUTE_JOIN_SQL,
         "running_filter": analysis.RUNNING_FILTER_SQL,

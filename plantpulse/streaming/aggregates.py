@@ -26,10 +26,10 @@ ENVIRONMENT = columns(
     "poll_id long, fetched_at timestamp, readtime timestamp, humidity double, pressure double, temperature double")
 
 
-def land_readings(polls: DataFrame, batch_id: int, out: str) -> tuple[HourTable, list[int]]:
-    """Add a batch's accepted machine polls to the log; the hours that they fall in."""
+def land_readings(polls: DataFrame, batch_id: int, out: str, time: str = "reading_time") -> tuple[HourTable, list[int]]:
+    """Add a batch's accepted machine polls to the log; the hours that they fall in by ``time``."""
     log = HourTable(f"{out}/readings_log", READINGS)
-    rows = decode.accepted_readings(polls, READINGS.names).withColumn(HOUR, hour_of(F.col("reading_time"))).persist()
+    rows = decode.accepted_readings(polls, READINGS.names).withColumn(HOUR, hour_of(F.col(time))).persist()
     try:
         hours = hours_in(rows)
         if hours:

@@ -10,9 +10,9 @@ result doesn't depend on arrival order, batch boundaries or restarts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +22,9 @@ from plantpulse.functions.timeparse import floor_div
 HOUR_MICROS = 3_600_000_000
 HOUR, BATCH = "_hour", "_batch"
 
+# Text formats would cut times to milliseconds without it; binary ones ignore it.
+FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 _TYPES = {"long": T.LongType(), "double": T.DoubleType(), "string": T.StringType(), "timestamp": T.TimestampType()}
 
@@ -43,19 +46,32 @@ def hours_in(rows: DataFrame) -> list[int]:
 
 @dataclass(frozen=True)
 class HourTable:
-    """Parquet folders ``_hour=<n>/_batch=<id>``; repeating a batch replaces its own folders."""
+    """Folders ``_hour=<n>/_batch=<id>``; repeating a batch replaces its own folders.
+
+    Any file format of Spark serves; ``options`` go to its reader and writer.
+    """
 
     path: str
     schema: T.StructType
+    format: str = "parquet"
+    options: dict[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        """Write rows with an ``_hour`` column, spread over tasks also when they share one hour."""
-        (rows.select(*self.schema.names, HOUR, F.lit(int(batch)).alias(BATCH)).write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HOUR, BATCH).parquet(self.path))
+        """Write rows with an ``_hour`` column.
+
+        Rows are gathered by hour first, or each task would open a file for every
+        hour; adaptive execution splits an hour too large for one task.
+        """
+        (rows.select(*self.schema.names, HOUR, F.lit(int(batch)).alias(BATCH)).hint("rebalance", F.col(HOUR)).write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(HOUR, BATCH)
+         .format(self.format).options(**{**FULL_TIMES, **self.options}).save(self.path))
 
     def _full_schema(self) -> T.StructType:
         return T.StructType([*self.schema.fields, T.StructField(HOUR, T.LongType()), T.StructField(BATCH, T.LongType())])
 
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.schema(self._full_schema()).format(self.format).options(**{**FULL_TIMES, **self.options})
+
     def read_hours(self, spark: SparkSession, hours: Iterable[int]) -> DataFrame:
         """All rows of the given hours; only their folders are listed."""
         root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -64,7 +80,7 @@ class HourTable:
         paths = [p for p in (f"{self.path}/{HOUR}={h}" for h in sorted(set(hours))) if files.exists(folder(p))]
         if not paths:
             return spark.createDataFrame([], self._full_schema())
-        return spark.read.schema(self._full_schema()).option("basePath", self.path).parquet(*paths)
+        return self._reader(spark).option("basePath", self.path).load(paths)
 
     def replace(self, rows: DataFrame, hours: Iterable[int], batch: int) -> None:
         """Make ``rows`` the whole content of the given hours; an hour without rows becomes empty."""
@@ -76,7 +92,7 @@ class HourTable:
         root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
         if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
             return spark.createDataFrame([], self.schema)
-        rows = spark.read.schema(self._full_schema()).parquet(self.path)
+        rows = self._reader(spark).load(self.path)
         last = rows.groupBy(HOUR).agg(F.max(BATCH).alias(BATCH))
         return rows.join(last, [HOUR, BATCH]).where(F.col(self.schema.names[0]).isNotNull()).select(*self.schema.names)
 

@@ -139,3 +139,14 @@ def test_alarm_stream_survives_rejected_polls(spark, sf001, tmp_path):
     polls.where("status = 200").write.parquet(f"{tmp_path}/in/machine_polls-1.parquet")
     alarms.start_alarm_job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/c", available_now=True).awaitTermination()
     assert same(alarms.read_moving_average(spark, f"{tmp_path}/out"), streams.alarm_moving_average(spark, sf001), ["avg_current"])
+
+
+def test_arrival_averages_do_not_depend_on_format_or_batches(spark, sf001, tmp_path):
+    polls = read_table(spark, sf001, "machine_polls")
+    for i in range(3):
+        polls.where(F.pmod("poll_id", F.lit(3)) == i).write.parquet(f"{tmp_path}/machine_polls-{i}.parquet")
+    got = streams.alarm_arrival_average(spark, str(tmp_path), "json", {"compression": "gzip"}, max_files_per_trigger=1)
+    averaged = windows.trailing_mean(machines.readings(spark, sf001), time_col="fetched_at").where(is_alarm())
+    want = keyed.latest_per_key(averaged, ["machine_id", "reading_time"], ["fetched_at", "poll_id"],
+                                ["current", "current_alert", "location", "name", "state", "type", "avg_current"])
+    assert same(got, want, ["avg_current"]) and want.count() > 0
