@@ -34,6 +34,12 @@ def columns(text: str) -> T.StructType:
     return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in text.split(", "))])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def hour_of(time: Column) -> Column:
     """Number of the UTC hour since 1970."""
     return floor_div(F.unix_micros(time), HOUR_MICROS)
@@ -89,8 +95,7 @@ class HourTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The latest content of every hour; no rows if nothing was written yet."""
-        root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        if not root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(root):
+        if not exists(spark, self.path):
             return spark.createDataFrame([], self.schema)
         rows = self._reader(spark).load(self.path)
         last = rows.groupBy(HOUR).agg(F.max(BATCH).alias(BATCH))

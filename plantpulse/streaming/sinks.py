@@ -14,8 +14,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from plantpulse.operators.keyed import latest_per_key
+from plantpulse.streaming.hourly import exists
 
 VERSION = "version"
 
@@ -30,6 +32,7 @@ class KeyedTable:
     path: str
     key: tuple[str, ...]
     order: tuple[str, ...]
+    schema: T.StructType
 
     def version_path(self, version: int) -> str:
         return f"{self.path}/{VERSION}={int(version):020d}"
@@ -42,7 +45,11 @@ class KeyedTable:
         rows.write.mode("overwrite").parquet(self.version_path(version))
 
     def raw(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        """All versions' rows; none if nothing was written yet."""
+        schema = T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())])
+        if not exists(spark, self.path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(self.path)
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame:
         """The resolved table: one row per key with the winning values."""

@@ -150,3 +150,11 @@ def test_arrival_averages_do_not_depend_on_format_or_batches(spark, sf001, tmp_p
     want = keyed.latest_per_key(averaged, ["machine_id", "reading_time"], ["fetched_at", "poll_id"],
                                 ["current", "current_alert", "location", "name", "state", "type", "avg_current"])
     assert same(got, want, ["avg_current"]) and want.count() > 0
+
+
+def test_collected_tables_can_be_read_before_any_poll(spark, sf001, tmp_path):
+    for feed in ("machine_polls", "env_polls"):
+        read_table(spark, sf001, feed).limit(0).write.parquet(f"{tmp_path}/{feed}.parquet")
+    assert streams.collect_machine_readings(spark, str(tmp_path)).columns == keyed.MACHINE_DATA_COLUMNS
+    assert streams.collect_environment_readings(spark, str(tmp_path)).count() == 0
+    assert collect.machine_quarantine(str(tmp_path)).read(spark).count() == 0
