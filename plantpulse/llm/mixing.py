@@ -3,103 +3,102 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import itertools
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.llm.common import free_name, numbered, table
+from plantpulse.llm.common import free_name, materialise, numbered, table
+from plantpulse.session import ship_package
 
-RESOLUTION = 1000
 BLOCK_ROWS = 32
 
 
-def quantise(weights: Mapping[str | None, float], resolution: int = RESOLUTION) -> dict[str | None, int]:
-    """Whole shares of ``resolution`` closest to the weights; every source gets one at least."""
-    if len(weights) > resolution:
-        raise ValueError(f"{len(weights)} sources need a resolution of as many shares at least")
-    if any(not w > 0 for w in weights.values()):
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of the weights, which are not rounded."""
+    if any(not w > 0 for w in weights):
         raise ValueError("target weights must be above 0")
-    names = sorted(weights, key=lambda s: (s is None, s))
-    total = sum(weights.values())
-    spare = resolution - len(names)
-    exact = {s: max(0.0, weights[s] / total * resolution - 1) for s in names}
-    scale = spare / sum(exact.values()) if sum(exact.values()) else 0
-    shares = {s: 1 + int(exact[s] * scale) for s in names}
-    rest = sorted(names, key=lambda s: (shares[s] - 1 - exact[s] * scale, s is None, s))
-    for i in range(resolution - sum(shares.values())):
-        shares[rest[i % len(rest)]] += 1
-    return shares
+    exact = [Fraction(w) for w in weights]
+    unit = math.lcm(*(w.denominator for w in exact))
+    return [int(w * unit) for w in exact]
 
 
-def period(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int, int, int]]:
-    """Slots of one period: (source, number of its block, slot, release, deadline).
+def schedule(shares: Sequence[int], blocks: Sequence[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Slots of all blocks: (number of the source, number of its block, slot, release, deadline).
 
     Block j of a source with n of D shares may start at floor(j D / n) and must
     end by ceil((j + 1) D / n). One slot serves one block, the one with the
-    earliest deadline first, so after any slot each source is less than one
-    block away from its target. At the end of the period all are exactly on
-    target, and the same slots serve every later period.
+    earliest deadline first, so after any slot each source that has blocks left
+    is less than one block away from its target. ``blocks`` says how many each
+    source has. Time grows with the blocks, memory only with the sources.
     """
-    size = sum(shares.values())
-    names = sorted(shares, key=lambda s: (s is None, s))
-    waiting = [(0, i, 0) for i in range(len(names))]
+    size = sum(shares)
+    waiting = [(0, i, 0) for i, n in enumerate(blocks) if n]
     ready: list[tuple[int, int, int, int]] = []
-    slots = []
-    for slot in range(size):
+    slot = 0
+    while waiting or ready:
+        if not ready:  # the slots until then belong to sources that have run out
+            slot = max(slot, waiting[0][0])
         while waiting and waiting[0][0] <= slot:
             release, i, j = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(j + 1) * size // shares[names[i]]), i, j, release))
+            heapq.heappush(ready, (-(-(j + 1) * size // shares[i]), i, j, release))
         deadline, i, j, release = heapq.heappop(ready)
-        slots.append((names[i], j, slot, release, deadline))
-        if j + 1 < shares[names[i]]:
-            heapq.heappush(waiting, ((j + 1) * size // shares[names[i]], i, j + 1))
-    return slots
+        yield i, j, slot, release, deadline
+        slot += 1
+        if j + 1 < blocks[i]:
+            heapq.heappush(waiting, ((j + 1) * size // shares[i], i, j + 1))
 
 
-def smoothed_weights(docs: DataFrame, source: str = "source", power: float = 0.5,
-                     resolution: int = RESOLUTION) -> dict[str | None, float]:
-    """Target weights: each source's share of rows to a power below 1, which favours small sources.
+def smoothed_weights(docs: DataFrame, source: str = "source", power: float = 0.5) -> dict[str | None, float]:
+    """Target weights: each source's share of rows to a power below 1, which favours small sources."""
+    return {name: float(n) ** power for name, n in docs.groupBy(source).agg(F.count(F.lit(1))).collect()}
 
-    Mixtures have at most ``resolution`` sources; more raise an error.
-    """
-    sizes = docs.groupBy(source).agg(F.count(F.lit(1))).limit(resolution + 1).collect()
-    if len(sizes) > resolution:
-        raise ValueError(f"more than {resolution} sources; group them first")
-    return {name: float(n) ** power for name, n in sizes}
+
+def _slots(spark: SparkSession, weights: Mapping[str | None, float], blocks: Mapping[str | None, int]) -> DataFrame:
+    """The schedule as a table: source, block, slot, release, deadline. One task writes it, a row for each block."""
+    ship_package(spark)
+    names = sorted(weights, key=lambda s: (s is None, s))
+    shares, counts = whole_shares([weights[s] for s in names]), [blocks.get(s, 0) for s in names]
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            for some in itertools.batched(schedule(shares, counts), 1 << 16):
+                source, *numbers = zip(*some, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([names[i] for i in source], pa.string()), *(pa.array(n, pa.int64()) for n in numbers)],
+                    ["s", "j", "at", "r", "d"])
+
+    return materialise(spark.range(0, 1, 1, 1).mapInArrow(plan, "s string, j long, at long, r long, d long"), "mixture-slots")
 
 
 def mix(docs: DataFrame, weights: Mapping[str | None, float], key: str = "doc_id", source: str = "source",
-        block_rows: int = BLOCK_ROWS, resolution: int = RESOLUTION) -> DataFrame:
+        block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add the place of every row in the mixture: block, slot, release, deadline and place (in the block).
 
     Reading rows by (slot, place) gives the mixture. Rows of a source come in
     the order of a hash of their key and form blocks of ``block_rows``. When a
     source has run out, its slots stay empty and the others keep their
     proportions. No row is dropped or repeated. A null source is a source of its
-    own; every source in the table needs a weight, else the job fails. An input
-    column named like one of the new ones is replaced.
+    own; every source in the table needs a weight. An input column named like
+    one of the new ones is replaced.
     """
     added = ["block", "slot", "release", "deadline", "place"]
     docs = docs.drop(*added)
-    if not weights:  # an empty table has no sources
-        return docs.withColumns({c: F.lit(0).cast("long") for c in added}).limit(0)
-    spark = docs.sparkSession
-    shares = quantise(weights, resolution)
-    size = sum(shares.values())
-    plan = spark.createDataFrame([(s, shares[s], j, at, r, d) for s, j, at, r, d in period(shares)],
-                                 "s string, n long, j long, at long, r long, d long")
-    shares_of = spark.createDataFrame(list(shares.items()), "s2 string, n2 long")
+    sizes = dict(docs.groupBy(source).agg(F.count(F.lit(1))).collect())
+    unknown = [s for s in sizes if s not in weights]
+    if unknown:
+        raise ValueError(f"no target weight for {len(unknown)} sources, such as {unknown[0]}")
+    plan = _slots(docs.sparkSession, weights, {s: -(-n // block_rows) for s, n in sizes.items()})
     hashed, number = free_name(docs, "_hash"), free_name(docs, "_number")
     rows = numbered(docs.withColumn(hashed, F.xxhash64(key)), F.col(source), [F.col(hashed), F.col(key)], number)
     rows = rows.withColumns({"block": F.floor(F.col(number) / block_rows), "place": F.col(number) % block_rows})
-    # both tables have at most `resolution` rows
-    rows = rows.join(F.broadcast(shares_of), rows[source].eqNullSafe(shares_of["s2"]), "left")
-    unknown = F.raise_error(F.concat(F.lit("no target weight for source "), F.coalesce(F.col(source), F.lit("null"))))
-    rows = rows.withColumn("n2", F.coalesce("n2", unknown.cast("long")))
-    turn = F.floor(F.col("block") / F.col("n2")) * size
-    placed = rows.join(F.broadcast(plan), rows[source].eqNullSafe(plan["s"]) & (rows["block"] % rows["n2"] == plan["j"]))
-    return placed.withColumns({"slot": turn + F.col("at"), "release": turn + F.col("r"), "deadline": turn + F.col("d")}) \
+    placed = rows.join(plan, rows[source].eqNullSafe(plan["s"]) & (rows["block"] == plan["j"]), "left")
+    changed = F.raise_error(F.lit("the table has more rows than when they were counted")).cast("long")
+    return placed.withColumns({"slot": F.coalesce("at", changed), "release": F.col("r"), "deadline": F.col("d")}) \
         .select(*docs.columns, *added)
 
 
