@@ -26,8 +26,8 @@ KINDS = ["assign", "access", "hex", "random_hex", "random_base64"]
 # Candidate strings for the entropy scan, and per character class the bits a window must reach.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-CLASSES = [("random_hex", frozenset("0123456789abcdefABCDEF"), 3.0),
-           ("random_base64", frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"), 3.7)]
+CLASSES = [("random_hex", re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0),
+           ("random_base64", re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), 3.7)]
 
 # Strings that look random and are no secrets: UUIDs, dates and times, digests that name their algorithm.
 ALLOWED = [r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9_-]+", r"(md5|sha1|sha256|sha512)-.*",
@@ -74,20 +74,22 @@ def known_forms(text: str) -> list[tuple[int, int, int]]:
 def random_strings(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """High-entropy parts of candidate strings: (start, number of the kind, end).
 
-    Each character class has its own threshold; a string that mixes classes is
-    measured by the narrowest class that holds all of it. Words have no digits,
-    so a string without digits is none.
+    Each character class has its own threshold, and is searched in the longest
+    runs of its characters; so a path, a name or "=" joined to a secret doesn't
+    hide it. A part that lies in one of a narrower class is left out. Words
+    have no digits, so a run without digits is none.
     """
     found = []
     for m in CANDIDATE.finditer(text):
-        string = m[0]
-        if not any(c.isdigit() for c in string) or allowed.fullmatch(string):
+        if allowed.fullmatch(m[0]):
             continue
-        used = set(string)
-        for kind, chars, least in CLASSES:
-            if used <= chars:
-                found += [(m.start() + a, KINDS.index(kind), m.start() + b) for a, b in entropy_windows(string, WINDOW, least)]
-                break
+        narrower: list[tuple[int, int]] = []
+        for kind, run, least in CLASSES:
+            parts = [(r.start() + a, r.start() + b) for r in run.finditer(text, m.start(), m.end())
+                     if any(c.isdigit() for c in r[0]) and not allowed.fullmatch(r[0]) for a, b in entropy_windows(r[0], WINDOW, least)]
+            parts = [(a, b) for a, b in parts if not any(c <= a and b <= d for c, d in narrower)]
+            found += [(a, KINDS.index(kind), b) for a, b in parts]
+            narrower += parts
     return found
 
 
