@@ -11,12 +11,14 @@ have, and merged with the arrays of its own size, like a carry in binary
 counting; so each suffix is rewritten only a logarithmic number of times.
 
 Marks that several documents have are then looked up in the texts, and the
-windows around them are compared.
+windows around them are compared. The windows of a mark that very many places
+have, such as a common phrase, are dealt out by their own hash instead.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -33,6 +35,7 @@ MARK = 16  # bytes that are hashed to choose the marks
 SPAN = WINDOW - MARK  # furthest start of a mark's window before the mark
 BATCHES = 2
 PART_BYTES = 12 << 20  # text per part of the documents and of the arrays
+CROWD = 1 << 16  # places with the same mark that are compared in one group at most
 SHARED = np.iinfo(np.int64).min  # owner of a mark that several documents have
 
 _SEGMENT = 2 << 20
@@ -207,7 +210,69 @@ _SPANS = "part long, owners binary, start binary, end binary"
 _WIDTH = 2 * SPAN + MARK
 
 
-def _surroundings(parts: int) -> Callable:
+def _crowded(matches: DataFrame, crowd: int) -> np.ndarray:
+    """Marks with more than ``crowd`` matches, sorted. Of each million matches, marks with fewer than 4 don't count."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for packed in itertools.chain((x for batch in batches for x in batch.column(0)), [None]):
+            if packed is not None:
+                held.append(_open(packed.as_py(), np.uint64))
+                size += len(held[-1])
+            if held and (packed is None or size > 1 << 20):
+                mark, n = np.unique(np.concatenate(held), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(mark[n > 3].view(np.int64)), pa.array(n[n > 3])], ["mark", "n"])
+                held, size = [], 0
+
+    found = matches.select("keys").mapInArrow(count, "mark long, n long").groupBy("mark").agg(F.sum("n").alias("n"))
+    return np.sort(found.filter(F.col("n") > crowd).select("mark").toArrow()["mark"].to_numpy().view(np.uint64))
+
+
+def _window_hashes(texts: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows in surroundings of marks, in order: (row, start in the surroundings, hash)."""
+    total = np.cumsum(_BYTES[texts] * _UP[:_WIDTH], axis=1)
+    total = np.concatenate((np.zeros((len(texts), 1), np.uint64), total), axis=1)
+    value = mix((total[:, WINDOW:] - total[:, :-WINDOW]) * _DOWN[:SPAN + 1])
+    start = np.arange(SPAN + 1)
+    row, place = np.nonzero((start >= SPAN - low[:, None]) & (start + WINDOW <= SPAN + high[:, None]))
+    return row, place, value[row, place]
+
+
+def _least_owners(value: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each row the smallest owner among the rows of the same value."""
+    by = np.argsort(value, kind="stable")
+    first = np.flatnonzero(np.append(True, value[by][1:] != value[by][:-1])[:len(by)])
+    out = owners.copy()
+    if len(by):
+        out[by] = np.repeat(np.minimum.reduceat(owners[by], first), np.diff(np.append(first, len(by))))
+    return out
+
+
+def _runs(row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last of neighbouring places in the same row; both are sorted."""
+    new = np.append(True, (row[1:] != row[:-1]) | (place[1:] > place[:-1] + 1))[:len(row)]
+    return np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[:len(row)])
+
+
+def _crowded_windows(parts: int, view: np.ndarray, owner: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray) -> list[tuple]:
+    """Windows around crowded marks, dealt by their hash: of each only the places in the first document here.
+
+    In the others it is a repeat already.
+    """
+    row, place, value = _window_hashes(view, low, high)
+    later = owner[row] > _least_owners(value, owner[row])
+    start = at[row] - SPAN + place
+    first, last = _runs(row[later], place[later])
+    begin, whose = start[later][first], owner[row][later][first]
+    columns = (value[later][first], whose, begin, np.zeros(len(first), np.int64), start[later][last] + WINDOW - begin)
+    none = _pack(np.zeros(0, np.uint8))
+    out = [(-1 - p, *rest, none) for _, p, *rest in _dealt(0, whose, parts, *columns)]
+    value, whose, start = value[~later], owner[row][~later], start[~later]
+    zero = np.zeros(len(value), np.int64)
+    return out + [(parts + p, *rest, none) for _, p, *rest in _dealt(0, value, parts, value, whose, start, zero, zero + WINDOW)]
+
+
+def _surroundings(parts: int, crowded: np.ndarray) -> Callable:
     """Cut out the bytes around matched marks, up to the ends of all windows with the mark.
 
     If documents of one part have the same surroundings, only the first must be
@@ -229,6 +294,11 @@ def _surroundings(parts: int) -> Callable:
         padded = np.concatenate((np.zeros(SPAN, np.uint8), data, np.zeros(SPAN + MARK, np.uint8)))
         out = []
         owner, place = keys[text].astype(np.int64), at - offsets[first[text]]
+        crowd = np.isin(mark, crowded)
+        for some in np.array_split(np.flatnonzero(crowd), np.count_nonzero(crowd) // (1 << 14) + 1):
+            view = np.lib.stride_tricks.sliding_window_view(padded, _WIDTH)[at[some]]
+            out += _crowded_windows(parts, view, owner[some], place[some], low[some], high[some])
+        mark, at, low, high, owner, place = (x[~crowd] for x in (mark, at, low, high, owner, place))
         for begin in range(0, len(at), 1 << 17):
             part = slice(begin, begin + (1 << 17))
             view = np.lib.stride_tricks.sliding_window_view(padded, _WIDTH)[at[part]]
@@ -266,6 +336,13 @@ def _repeated_windows(parts: int) -> Callable:
         owner, at, low, high = (_unpack(around[c]) for c in ("owners", "at", "low", "high"))
         if part < 0:
             return _rows([(-1 - part, _pack(owner), _pack(at - low), _pack(at + high))], _SPANS)
+        if part >= parts:  # windows by their own hash
+            repeat = owner > _least_owners(mark, owner)
+            owner, at = owner[repeat], at[repeat]
+            order = np.lexsort((at, owner))
+            owner, at = owner[order], at[order]
+            first, last = _runs(owner, at)
+            return _rows([x[1:] for x in _dealt(0, owner[first], parts, owner[first], at[first], at[last] + WINDOW)], _SPANS)
         texts = _unpack(around["texts"], np.uint8).reshape(-1, _WIDTH)
         out = []
         order = np.argsort(mark, kind="stable")
@@ -276,21 +353,10 @@ def _repeated_windows(parts: int) -> Callable:
             some = order[begin:end]
             if not len(some):
                 continue
-            total = np.cumsum(_BYTES[texts[some]] * _UP[:_WIDTH], axis=1)
-            total = np.concatenate((np.zeros((len(some), 1), np.uint64), total), axis=1)
-            value = mix((total[:, WINDOW:] - total[:, :-WINDOW]) * _DOWN[:SPAN + 1])
-            start = np.arange(SPAN + 1)  # of each window in the surroundings
-            real = (start >= SPAN - low[some, None]) & (start + WINDOW <= SPAN + high[some, None])
-            row, place = np.nonzero(real)
-            value, owners = value[row, place], owner[some][row]
-            by = np.argsort(value, kind="stable")
-            first = np.flatnonzero(np.append(True, value[by][1:] != value[by][:-1]))
-            least = np.repeat(np.minimum.reduceat(owners[by], first), np.diff(np.append(first, len(by)))) if len(by) else owners
-            repeat = np.zeros(len(by), bool)
-            repeat[by] = owners[by] > least
+            row, place, value = _window_hashes(texts[some], low[some], high[some])
+            repeat = owner[some][row] > _least_owners(value, owner[some][row])
             row, place = row[repeat], place[repeat]
-            new = np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))[:len(row)]
-            stop = np.append(new[1:], True)[:len(row)]
+            new, stop = _runs(row, place)
             origin = at[some] - SPAN
             out += [x[1:] for x in _dealt(0, owner[some][row[new]], parts, owner[some][row[new]], origin[row[new]] + place[new],
                                           origin[row[stop]] + place[stop] + WINDOW)]
@@ -323,14 +389,16 @@ def _cut_texts(texts: pa.Table, spans: pa.Table) -> pa.Table:
 _RESULT = "key long, n_bytes long, n_removed long, n_spans long, kept binary"
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", batches: int = BATCHES) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", batches: int = BATCHES,
+                   crowd: int = CROWD) -> DataFrame:
     """Texts without the bytes of 50-byte strings that also start in a document with a smaller key.
 
     Returns (key, n_bytes, n_removed, n_spans, kept) for every row. Texts are
     taken as UTF-8 bytes and a cut may fall inside a character, so ``kept`` is
     binary. Strings are judged on the input, not on what is left of it. ``key``
     is an integer; ``batches`` is the number of steps in which the index is
-    built. A null text is empty. Rows with a null key stay whole and count for
+    built, ``crowd`` the number of places with one mark that are compared in one
+    group. A null text is empty. Rows with a null key stay whole and count for
     no other; rows that repeat a key are parts of one document.
     """
     ship_package(docs.sparkSession)
@@ -343,7 +411,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", bat
         batch = known.filter(F.pmod(F.xxhash64("key"), F.lit(batches)) == i)
         family.add(batch.select("key", "text"), last=i == batches - 1)
     matches = functools.reduce(DataFrame.unionByName, family.matches)
-    around = known.groupBy("part").cogroup(matches.groupBy("part")).applyInArrow(_surroundings(parts), _AROUND)
+    around = known.groupBy("part").cogroup(matches.groupBy("part")).applyInArrow(_surroundings(parts, _crowded(matches, crowd)), _AROUND)
     spans = materialise(around.groupBy("part").applyInArrow(_repeated_windows(parts), _SPANS), "repeated-spans")
     cut = known.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(_cut_texts, _RESULT)
     none = F.lit(0).cast("long")
