@@ -23,6 +23,8 @@ from plantpulse.session import ship_package
 SAMPLE = 8000  # most labelled documents that the classifier is fitted on
 WORD_BITS = 20
 SHAPES = 10
+_UPPER, _SPACE, _DIGIT, _COMMA = (np.isin(np.arange(256), list(c)) for c in (
+    b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b" \n", b"0123456789", b",."))
 
 
 def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -30,17 +32,22 @@ def features(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np
     for first, texts in textscan.chunks(column):
         found = textscan.words(texts)
         data, offsets = found.data, found.offsets
-        size = np.maximum(np.diff(offsets), 1)
-        total = lambda mask, o=offsets: np.diff(np.concatenate(([0], np.cumsum(mask)))[o])
+        size = np.diff(offsets)
+        filled = size > 0
+
+        def share(codes: np.ndarray, data=data, offsets=offsets, size=size, filled=filled) -> np.ndarray:
+            """Share of each text's bytes that are among the given ones."""
+            out = np.zeros(len(size))
+            if len(data):
+                out[filled] = np.add.reduceat(codes[data], offsets[:-1][filled], dtype=np.int64) / size[filled]
+            return out
+
         count = np.maximum(found.counts(), 1)
         length = np.bincount(found.text, found.end - found.start, found.n_texts)
         pairs = np.unique(found.text.astype(np.int64) << WORD_BITS | (found.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64))
         text, word = pairs >> WORD_BITS, pairs & ((1 << WORD_BITS) - 1)
-        upper = total((data >= 65) & (data <= 90)) / size
-        space = total((data == 32) | (data == 10)) / size
-        digit = total((data >= 48) & (data <= 57)) / size
-        comma = total((data == 44) | (data == 46)) / size
-        other = np.maximum(0, 1 - space - comma - total(textscan.IS_WORD[data]) / size)
+        upper, space, digit, comma = (share(c) for c in (_UPPER, _SPACE, _DIGIT, _COMMA))
+        other = np.where(filled, np.maximum(0, 1 - space - comma - share(textscan.IS_WORD)), 1)
         shape = np.stack([np.ones(found.n_texts), np.sqrt(upper), np.sqrt(other), np.sqrt(digit), np.sqrt(comma), space * 4,
                           length / count / 10, np.bincount(text, minlength=found.n_texts) / count,
                           np.log1p(count) / 10, (upper > 0.3) + (other > 0.05)], axis=1)
@@ -76,24 +83,19 @@ def _worst(text: np.ndarray, cue: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def fit(texts: Sequence[str | None], good: Sequence[bool], steps: int = 250, rate: float = 0.1,
+def fit(words: Sequence[np.ndarray], shape: np.ndarray, good: Sequence[bool], steps: int = 250, rate: float = 0.1,
         penalty: float = 1e-5, shrink: float = 4.0) -> Classifier:
-    """Fit by Adam on all texts at once. With one class or no texts, the classifier knows only that share.
+    """Fit by Adam on the features of all texts at once. With one class or no texts, the classifier knows only that share.
 
     A word's cue is the log odds that a text with it is bad, drawn to the
     overall share by as much as ``shrink`` texts. In fitting, a text's own label
     is left out of its cues.
     """
-    rows, words, shapes = [], [], []
-    for first, text, word, shape in features(pa.array(texts, pa.large_string())):
-        rows.append(text + first)
-        words.append(word)
-        shapes.append(shape)
     y, size = np.asarray(good, float), 1 << WORD_BITS
     if len(y) == 0 or y.min() == y.max():
         share = (y.sum() + 1) / (len(y) + 2)
         return Classifier(np.zeros(size), np.zeros(size), np.eye(SHAPES + 1)[0] * np.log(share / (1 - share)))
-    row, word, shape = np.concatenate(rows), np.concatenate(words), np.concatenate(shapes)
+    row, word = np.repeat(np.arange(len(y)), [len(w) for w in words]), np.concatenate(words)
     bad, seen = np.bincount(word, 1 - y[row], size), np.bincount(word, minlength=size)
     odds = lambda b, n: np.log((b + shrink * (1 - y.mean())) / (n - b + shrink * y.mean()))
     shape = np.column_stack((shape, _worst(row, odds(bad[word] - (1 - y[row]), seen[word] - 1), len(y))))
@@ -116,12 +118,28 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, good: Column, key: str = "
                   sample: int = SAMPLE) -> Classifier:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their key.
 
-    ``good`` is a condition on the label table; labels for which it is null are left out.
+    ``good`` is a condition on the label table; labels for which it is null are
+    left out. Only the texts' features leave the executors: four bytes for every
+    different word of a text.
     """
+    ship_package(docs.sparkSession)
     chosen = labels.select(F.col(key).alias("k"), good.alias("good")).filter("good is not null") \
         .orderBy(F.xxhash64("k"), "k").limit(sample)
-    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(chosen, "k").toArrow().sort_by("k")
-    return fit(rows["text"].to_pylist(), rows["good"].to_pylist())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, text, word, shape in features(batch.column(2)):
+                words = np.split(word.astype(np.int32), np.searchsorted(text, np.arange(1, len(shape))))
+                part = batch.slice(first, len(shape))
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(words, pa.list_(pa.int32())), pa.array(list(shape))],
+                                                 ["k", "good", "words", "shape"])
+
+    kind = labels.schema[key].dataType.simpleString()
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("text")).join(chosen, "k").select("k", "good", "text") \
+        .mapInArrow(describe, f"k {kind}, good boolean, words array<int>, shape array<double>").toArrow()
+    rows = rows.sort_by([("k", "ascending"), ("good", "ascending")])
+    shapes = rows["shape"].combine_chunks().flatten().to_numpy().reshape(-1, SHAPES)
+    return fit([w.values.to_numpy() for w in rows["words"]], shapes, rows["good"].to_numpy(zero_copy_only=False).astype(bool))
 
 
 def evidence(docs: DataFrame, classifier: Classifier, text: str, name: str) -> DataFrame:
@@ -136,26 +154,42 @@ def evidence(docs: DataFrame, classifier: Classifier, text: str, name: str) -> D
     return docs.withColumn(name, score(text))
 
 
-def site_posteriors(scores: DataFrame) -> DataFrame:
-    """Posterior share of good documents per host and path, from rows (host, path, p).
+@dataclass(frozen=True)
+class Prior:
+    """Share of good documents among all, and how many documents it counts for at a host, and a host's mean at a path."""
+
+    mean: float
+    host_pull: float
+    path_pull: float
+
+    def posterior(self, record: Column, p: Column) -> Column:
+        """Share of good documents expected at a row's path, from all documents of its host and path but itself.
+
+        ``record`` is that of :func:`site_records`, ``p`` the row's own probability.
+        """
+        host = (record["host_good"] - p + self.host_pull * self.mean) / (record["host_n"] - 1 + self.host_pull)
+        return (record["path_good"] - p + self.path_pull * host) / (record["path_n"] - 1 + self.path_pull)
+
+
+def site_records(scores: DataFrame) -> tuple[DataFrame, Prior]:
+    """Rows (host, path, record) from rows (host, path, p): how many documents there are, and their summed probabilities.
 
     The spread between hosts beyond what chance explains sets how strongly they
     are drawn to the mean of all (method of moments); likewise paths to their
-    host. A null host or path counts as one of its own. Returns host, path,
-    prior (of all) and posterior.
+    host. A null host or path counts as one of its own.
     """
     paths = materialise(scores.groupBy("host", "path").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("p").alias("good")), "path-scores")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
-    total = hosts.agg(F.sum("host_good"), F.sum("host_n")).first()
-    prior = (total[0] or 0.0) / total[1] if total[1] else 0.5
-    pull = _strength(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good"), F.lit(prior).alias("mean")))
-    hosts = hosts.withColumn("host_mean", (F.col("host_good") + pull * prior) / (F.col("host_n") + pull)) \
+        F.count(F.lit(1)).alias("path_n"), F.sum("p").alias("path_good")), "path-scores")
+    hosts = paths.groupBy("host").agg(F.sum("path_n").alias("host_n"), F.sum("path_good").alias("host_good")) \
         .withColumnRenamed("host", "h")
+    total = hosts.agg(F.sum("host_good"), F.sum("host_n")).first()
+    mean = (total[0] or 0.0) / total[1] if total[1] else 0.5
+    host_pull = _strength(hosts.select(F.col("host_n").alias("n"), F.col("host_good").alias("good"), F.lit(mean).alias("mean")))
     both = paths.join(hosts, F.col("host").eqNullSafe(F.col("h")))
-    pull = _strength(both.select("n", "good", F.col("host_mean").alias("mean")))
-    return materialise(both.select("host", "path", F.lit(prior).alias("prior"), (
-        (F.col("good") + pull * F.col("host_mean")) / (F.col("n") + pull)).alias("posterior")), "site-posteriors")
+    host_mean = (F.col("host_good") + host_pull * mean) / (F.col("host_n") + host_pull)
+    path_pull = _strength(both.select(F.col("path_n").alias("n"), F.col("path_good").alias("good"), host_mean.alias("mean")))
+    record = F.struct("host_n", "host_good", "path_n", "path_good").alias("record")
+    return materialise(both.select("host", "path", record), "site-records"), Prior(mean, host_pull, path_pull)
 
 
 def _strength(groups: DataFrame) -> float:
@@ -173,20 +207,23 @@ def judge(docs: DataFrame, classifier: Classifier, host: Column, path: Column, t
           least: float = 0.5) -> DataFrame:
     """Add to every row: evidence (log odds of its text), posterior (of its path), quality and keep.
 
-    ``quality`` is the probability that the text is good, given both; rows
-    below ``least`` are not worth keeping. Null texts count as empty, and a
-    text without words is never kept. Input columns named like the new ones are
-    replaced.
+    ``posterior`` comes from the other documents of the path and host; a
+    document alone there has that of all documents. ``quality`` is the
+    probability that the text is good, given both; rows below ``least`` are not
+    worth keeping. Null texts count as empty, and a text without words is never
+    kept. Input columns named like the new ones are replaced.
     """
     added = ["evidence", "posterior", "quality", "keep"]
     docs = docs.drop(*added)
-    h, p = free_name(docs, "_host"), free_name(docs, "_path")
+    h, p, record = (free_name(docs, x) for x in ("_host", "_path", "_record"))
     scored = evidence(docs.withColumns({h: host, p: path}), classifier, text, "evidence")
     share = 1 / (1 + F.exp(-F.col("evidence")))
-    sites = site_posteriors(scored.select(F.col(h).alias("host"), F.col(p).alias("path"), share.alias("p")))
-    joined = scored.join(sites, scored[h].eqNullSafe(sites["host"]) & scored[p].eqNullSafe(sites["path"]), "left")
+    records, prior = site_records(scored.select(F.col(h).alias("host"), F.col(p).alias("path"), share.alias("p")))
+    records = records.withColumnRenamed("record", record)
+    joined = scored.join(records, scored[h].eqNullSafe(records["host"]) & scored[p].eqNullSafe(records["path"]), "left") \
+        .withColumn("posterior", prior.posterior(F.col(record), share))
     odds = lambda x: F.log(F.greatest(x, F.lit(1e-6)) / F.greatest(1 - x, F.lit(1e-6)))
-    quality = 1 / (1 + F.exp(-(F.col("evidence") + odds(F.col("posterior")) - odds(F.col("prior")))))
+    quality = 1 / (1 + F.exp(-(F.col("evidence") + odds(F.col("posterior")) - odds(F.lit(prior.mean)))))
     keep = (F.col("quality") >= least) & F.coalesce(F.col(text).rlike(r"[0-9A-Za-z\x{80}-\x{10FFFF}]"), F.lit(False))
     return joined.withColumn("quality", quality).withColumn("keep", keep).select(*docs.columns, *added)
 

@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 FILTER_BITS = 24  # a filter of hashes has this many bits in all: 2 MB
 
 _CODES = np.arange(256, dtype=np.uint8)
@@ -79,24 +80,30 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa
 
 
 def words(column: pa.Array) -> Words:
-    """All words of the given texts, in order."""
+    """All words of the given texts, in order. Bytes are handled in slices, so that a long text takes little more memory."""
     data, offsets = raw(column)
-    mask = IS_WORD[data]
-    cut = np.zeros(len(data) + 1, bool)
-    cut[offsets] = True  # texts lie next to each other: a word ends with its text
-    before = np.concatenate(([False], mask[:-1])) if len(data) else mask
-    after = np.concatenate((mask[1:], [False])) if len(data) else mask
-    start = np.flatnonzero(mask & (~before | cut[:-1]))
-    end = np.flatnonzero(mask & (~after | cut[1:])) + 1
-    text = np.searchsorted(offsets, start, "right") - 1
-    if len(start):
-        origin = np.repeat(start, np.diff(np.append(start, len(data))))
-        place = np.arange(start[0], len(data)) - origin
-        value = _BYTE_VALUE[data[start[0]:]] * _POWERS[place & 0xFFFF]
-        hashes = mix(np.add.reduceat(value, start - start[0]) + (end - start).astype(np.uint64))
-    else:
-        hashes = np.zeros(0, np.uint64)
-    return Words(len(column), data, offsets, text, start, end, hashes)
+    size = len(data)
+    slices = [(low, min(low + SLICE_BYTES, size)) for low in range(0, size, SLICE_BYTES)]
+    starts, ends = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for low, high in slices:
+        mask = IS_WORD[data[max(low - 1, 0):high + 1]]
+        mask = np.pad(mask, (int(low == 0), int(high == size)))  # one byte more on either side
+        cut = np.zeros(high - low + 1, bool)
+        cut[offsets[np.searchsorted(offsets, low):np.searchsorted(offsets, high, "right")] - low] = True
+        # texts lie next to each other: a word ends with its text
+        starts.append(np.flatnonzero(mask[1:-1] & (~mask[:-2] | cut[:-1])) + low)
+        ends.append(np.flatnonzero(mask[1:-1] & (~mask[2:] | cut[1:])) + low + 1)
+    start, end = np.concatenate(starts), np.concatenate(ends)
+    total = (end - start).astype(np.uint64)
+    for low, high in slices:
+        first, last = np.searchsorted(end, low, "right"), np.searchsorted(start, high)
+        if first < last:
+            inside = np.maximum(start[first:last], low)
+            origin = np.repeat(start[first:last], np.diff(np.append(inside, high)))
+            place = np.arange(inside[0], high) - origin
+            value = _BYTE_VALUE[data[inside[0]:high]] * _POWERS[place & 0xFFFF]
+            total[first:last] += np.add.reduceat(value, inside - inside[0])
+    return Words(len(column), data, offsets, np.searchsorted(offsets, start, "right") - 1, start, end, mix(total))
 
 
 def ngrams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
