@@ -9,6 +9,8 @@ redelivered copy of a poll repeats the row exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +36,29 @@ READING_COLUMNS = [
 ENV_COLUMNS = ["poll_id", "fetched_at", "readtime", "humidity", "pressure", "temperature"]
 
 
-def _json_object(body: Column, schema: str) -> Column:
-    """The body as a struct if it is one JSON object and nothing else, else NULL.
+def sole_value(body: Column, kind: str, seal: str, sealed: Callable[[Column], Column]) -> Column:
+    """The body parsed as ``kind`` if it is one JSON value and nothing else, else NULL.
 
-    The parser ignores what follows a complete value. Inside an object in an
-    array, such text breaks the syntax and the whole becomes NULL. The lambda
-    binds the parsed array, so that checking its size doesn't parse it again.
+    The parser ignores what follows a complete value. So the body is parsed as the
+    first of two elements of an array; the second, ``seal`` with the body's hash
+    in place of ``#``, only follows it directly if the body is a single value.
+    ``sealed`` reads the hash back. The lambda binds the parsed array, so that the
+    checks don't parse it again.
     """
-    wrapped = F.from_json(F.concat(F.lit('[{"x":'), body, F.lit("}]")), f"array<struct<x: struct<{schema}>>>")
-    single = F.transform(F.array(wrapped), lambda w: F.when(F.size(w) == 1, F.get(w, 0)["x"]))
-    return F.get(single, 0)
+    mark = F.xxhash64(body).cast("string")
+    before, after = seal.split("#")
+    text = F.concat(F.lit("["), body, F.lit("," + before), mark, F.lit(after + "]"))
+    parsed = F.from_json(text, f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.get(F.transform(F.array(parsed), lambda both: F.when(
+        (F.size(both) == 2) & (sealed(F.get(both, 1)) == mark), F.get(both, 0))), 0)
+
+
+def _json_object(body: Column, schema: str) -> Column:
+    """The body as a struct if it is a JSON object, else NULL."""
+    return sole_value(body, f"struct<{schema}, _seal: string>", '{"_seal":"#"}', lambda x: x["_seal"])
 
 
-def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
+def once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add column ``name`` = ``value``, evaluated exactly once per row.
 
     The value comes out of a one-element ``explode``. Filters on fields
@@ -60,7 +72,7 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def _parse_once(polls: DataFrame, schema: str) -> DataFrame:
     """Add ``_j``, the body parsed with ``schema``, computed once per row."""
-    return _once(polls, "_j", _json_object(F.col("body"), schema))
+    return once(polls, "_j", _json_object(F.col("body"), schema))
 
 
 def classify_machine_polls(polls: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def classify_machine_polls(polls: DataFrame) -> DataFrame:
         finite_double(F.col("_j.current_alert")).alias("current_alert"),
         F.col("_j").isNotNull().alias("body_ok"),
     )
-    decoded = _once(_parse_once(polls, MACHINE_BODY_SCHEMA), "_d", fields)
+    decoded = once(_parse_once(polls, MACHINE_BODY_SCHEMA), "_d", fields)
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
         .when(~F.col("_d.body_ok"), F.lit("body"))
@@ -170,7 +182,7 @@ def classify_env_polls(polls: DataFrame) -> DataFrame:
         F.col("_j").isNotNull().alias("body_ok"),
         (_pair_ok(h) & _pair_ok(p) & _pair_ok(t)).alias("pairs_ok"),
     )
-    decoded = _once(_parse_once(polls, ENV_BODY_SCHEMA), "_d", fields)
+    decoded = once(_parse_once(polls, ENV_BODY_SCHEMA), "_d", fields)
     d = {c: F.col(f"_d.{c}") for c in ("readtime", "humidity", "pressure", "temperature")}
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))

@@ -49,14 +49,14 @@ def trailing_average(spark: SparkSession, folder: str, window_seconds: float = 6
                      slide_seconds: float = 1) -> DataFrame:
     """Every reading with its machine's trailing one-minute mean current."""
     cols = ["machine_id", "reading_time", "current"]
-    return alarms.trailing_average(readings(spark, folder, cols), window_seconds, slide_seconds)
+    return alarms.trailing_average(settled(readings(spark, folder, cols), "readings"), window_seconds, slide_seconds)
 
 
 def alarms_with_average(spark: SparkSession, folder: str, window_seconds: float = 60,
                         slide_seconds: float = 1) -> DataFrame:
     """Alarm readings with the machine's trailing-window mean current."""
     cols = ["machine_id", "reading_time", "current", "current_alert", "type"]
-    return alarms.alarms_with_average(readings(spark, folder, cols), window_seconds, slide_seconds)
+    return alarms.alarms_with_average(settled(readings(spark, folder, cols), "readings"), window_seconds, slide_seconds)
 
 
 def alarm_counts_by_machine_hour(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from plantpulse.operators import csvscan, decode
+from plantpulse.operators import catalog, csvscan, decode
 from plantpulse.plans import tables
 from plantpulse.sources.tables import ENV_POLLS_SCHEMA, MACHINE_POLLS_SCHEMA
 
@@ -25,6 +25,19 @@ def test_body_is_one_object(spark):
         == [None, None] + ["body"] * 8
 
 
+def test_body_is_valid_json(spark):
+    """Text that would only parse inside some wrapper, and single quotes, are no JSON."""
+    assert reasons(spark, GOOD + ', "y": 1', GOOD.replace('"', "'"), GOOD + "],[" + GOOD, GOOD + ',{"_seal":"1"}',
+                   GOOD + ',{"_seal":"1"}]', "{current: 5}", None) == ["body"] * 7
+
+
+def test_catalog_is_an_array_of_strings(spark):
+    bodies = ['["$API_ROOT/machine/a", "b"]', "['$API_ROOT/machine/a']", '["a"],["b"]', '["a"]],[["b"]', '["a", 1]', "[]", '"a"', "null", None]
+    rows = [(i, NOW, 200, b) for i, b in enumerate(bodies)]
+    polls = spark.createDataFrame(rows, "sweep_id long, fetched_at timestamp, status int, body string")
+    assert {r.sweep_id: r.machines for r in catalog.listed_machines(polls).collect()} == {0: ["a", "b"], 5: []}
+
+
 def test_current_is_a_decimal(spark):
     body = '{"current": %s, "timestamp": "2024-05-06T12:00:00"}'
     assert reasons(spark, *(body % x for x in ('"12.5"', "1e1", '"12.5f"', '"0x1p3"', "NaN", '"Infinity"', "null", "1e999"))) \
