@@ -5,17 +5,23 @@ stream (``read_relay_stream``), so a bad parser release never loses input.
 A redelivered copy of a poll repeats its fetch time, so it is enough to compare
 a micro-batch with the log of the hours that it covers: no copy is kept, and no
 poll is lost however late it comes.
+
+Readers of the log see whole batches. A batch is written to a hidden folder,
+which then gets its final name in one step; if a restarted relay repeats the
+batch, that name exists and the published files stay as they are.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.hourly import BATCH, HOUR, HourTable, hour_of, hours_in, start_batches
+from plantpulse.streaming.live import HOUR, hadoop_path, hour_of, start_batches
 
 RELAY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -41,19 +47,31 @@ def start_relay(spark: SparkSession, source: str, log_path: str, checkpoint: str
                 available_now: bool = False, trigger: str = "10 seconds",
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every distinct poll of both feeds to the Parquet log at ``log_path``."""
-    log = relay_log(log_path)
-
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, writer: str, number: int) -> None:
+        final, files = hadoop_path(spark, f"{log_path}/_batch={writer}-{number}")
+        if files.exists(final):
+            return
         rows = batch.dropDuplicates(["feed", "poll_id"]).withColumn(HOUR, hour_of(F.col("fetched_at")))
-        earlier = log.read_hours(batch.sparkSession, hours_in(rows)).where(F.col(BATCH) != batch_id)
-        log.write(rows.join(earlier.select("feed", "poll_id"), ["feed", "poll_id"], "left_anti"), batch_id)
-
+        earlier = _logged_hours(batch.sparkSession, log_path, [r[0] for r in rows.select(HOUR).distinct().collect()])
+        if earlier is not None:
+            rows = rows.join(earlier, ["feed", "poll_id"], "left_anti")
+        draft = f"{log_path}/_draft-{uuid.uuid4().hex}"
+        rows.select(*RELAY_COLUMNS, HOUR).hint("rebalance", F.col(HOUR)).write.partitionBy(HOUR).parquet(draft)
+        if not files.rename(hadoop_path(spark, draft)[0], final):
+            raise OSError(f"{final.toString()} could not be published")
+
+    # readers can start before the first poll
+    root, files = hadoop_path(spark, log_path)
+    files.mkdirs(root)
     return start_batches(raw_feeds(spark, source, max_files_per_trigger), land, "relay_raw_payloads", checkpoint,
                          available_now, trigger)
 
 
-def relay_log(log_path: str) -> HourTable:
-    return HourTable(log_path, RELAY_SCHEMA)
+def _logged_hours(spark: SparkSession, log_path: str, hours: list[int]) -> DataFrame | None:
+    """Feed and id of the polls that the log holds for some hours; None if it has no such hour."""
+    pattern, files = hadoop_path(spark, f"{log_path}/_batch=*/{HOUR}={{{','.join(map(str, hours))}}}")
+    paths = [s.getPath().toString() for s in files.globStatus(pattern) or []]
+    return spark.read.schema(RELAY_SCHEMA).parquet(*paths).select("feed", "poll_id") if paths else None
 
 
 def read_relay(spark: SparkSession, log_path: str) -> DataFrame:
@@ -61,7 +79,11 @@ def read_relay(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RELAY_SCHEMA).parquet(log_path).select(*RELAY_COLUMNS)
 
 
-def read_relay_stream(spark: SparkSession, log_path: str, feed: str | None = None) -> DataFrame:
+def read_relay_stream(spark: SparkSession, log_path: str, feed: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The log as a stream for downstream jobs, optionally one feed only."""
-    stream = spark.readStream.schema(RELAY_SCHEMA).parquet(log_path).select(*RELAY_COLUMNS)
+    reader = spark.readStream.schema(RELAY_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(log_path).select(*RELAY_COLUMNS)
     return stream.where(F.col("feed") == feed) if feed else stream

@@ -67,8 +67,7 @@ def test_merge_equals_collect_and_rerun_changes_nothing(spark, odd):
     before = rows_of(merged)
     again = tables.merge_machine_readings(spark, odd, table_dir=table_dir)
     assert rows_of(again) == before
-    raw = collect.machine_table(table_dir).raw(spark)
-    assert raw.select("version").distinct().count() == 2
+    assert set(collect.machine_table(table_dir).listing(spark).done) == {"existing", "polls from 2024-05-09T12:00:00"}
 
 
 def test_alarm_counts_stream_equals_batch(spark, sf001):
@@ -96,9 +95,10 @@ def test_compaction_keeps_the_resolved_table(spark, odd):
     tables.merge_machine_readings(spark, odd, table_dir=table_dir)
     table = collect.machine_table(table_dir)
     before = rows_of(collect.read_machine_data(spark, table_dir))
-    table.compact(spark, 1 << 50)
-    compacted = spark.read.parquet(table.version_path(1 << 50))
-    assert compacted.count() == len(before)
+    table.compact(spark)
+    parts = [part for _, part in table.listing(spark).parts]
+    assert spark.read.parquet(*[f"{table.store.path}/{part}" for part in parts]).count() == len(before)
+    assert len(parts) == len({hour for hour, _ in table.listing(spark).parts})
     assert rows_of(collect.read_machine_data(spark, table_dir)) == before
 
 
