@@ -68,9 +68,9 @@ def whole(spans: list[Span], seconds: int) -> list[Span]:
     return widened([(low // seconds * seconds, high // seconds * seconds + seconds - 1) for low, high in spans], 0, 0)
 
 
-def tidy(batch: int, spark: SparkSession, *tables: LiveTable) -> None:
-    """Compact a job's tables now and then, so that stored files don't pile up."""
-    if batch % COMPACT_EVERY == COMPACT_EVERY - 1:
+def tidy(batch: int, every: int, spark: SparkSession, *tables: LiveTable) -> None:
+    """Compact a job's tables after every so many batches, so that stored files don't pile up; 0: never."""
+    if every and batch % every == every - 1:
         for table in tables:
             table.compact(spark)
 
@@ -90,7 +90,7 @@ def _start(spark: SparkSession, source: str, feed: str, compute: Callable, table
         if spans:
             result = compute(once_each(log, batch.sparkSession, needed(spans)))
             table.append(result.where(within(table.time, spans)), writer, number)
-            tidy(number, batch.sparkSession, log, table)
+            tidy(number, COMPACT_EVERY, batch.sparkSession, log, table)
 
     stream = stream_table(spark, source, feed, max_files_per_trigger)
     return start_batches(stream, handle, table.name, checkpoint, available_now, trigger)

@@ -17,6 +17,7 @@ from plantpulse.operators import model
 from plantpulse.operators.align import MACHINE_TYPES, minute_join
 from plantpulse.operators.keyed import env_data_from_accepted
 from plantpulse.streaming.aggregates import (
+    COMPACT_EVERY,
     environment_log,
     land_environment,
     land_readings,
@@ -40,7 +41,7 @@ def _start(spark: SparkSession, source: str, result: Callable[[DataFrame], DataF
         if spans:
             env = env_data_from_accepted(once_each(environment, batch.sparkSession, spans))
             table.append(result(minute_join(once_each(readings, batch.sparkSession, spans), env)), writer, number)
-            tidy(number, batch.sparkSession, readings, environment, table)
+            tidy(number, COMPACT_EVERY, batch.sparkSession, readings, environment, table)
 
     return start_batches(raw_feeds(spark, source, max_files_per_trigger), handle, table.name, checkpoint, available_now, trigger)
 

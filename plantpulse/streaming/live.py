@@ -55,6 +55,22 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in files.listStatus(target)] if files.exists(target) else []
 
 
+def publish_folder(rows: DataFrame, folder: str, name: str, *partitions: str) -> bool:
+    """Write rows as the Parquet folder ``folder/name``, which appears in one step; False if there is one already.
+
+    Until then the files lie in a hidden folder, which readers and streams pass over.
+    """
+    spark = rows.sparkSession
+    final, files = hadoop_path(spark, f"{folder}/{name}")
+    if files.exists(final):
+        return False
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partitions).parquet(draft)
+    if not files.rename(hadoop_path(spark, draft)[0], final):
+        raise OSError(f"{folder}/{name} could not be published")
+    return True
+
+
 def hour_of(time: Column) -> Column:
     """Number of the UTC hour since 1970."""
     return floor_div(F.unix_micros(time), HOUR_SECONDS * 1_000_000)

@@ -13,15 +13,13 @@ batch, that name exists and the published files stay as they are.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plantpulse.sources.tables import stream_table
-from plantpulse.streaming.live import HOUR, hadoop_path, hour_of, start_batches
+from plantpulse.streaming.live import HOUR, hadoop_path, hour_of, names_in, publish_folder, start_batches
 
 RELAY_SCHEMA = T.StructType([
     T.StructField("feed", T.StringType()),
@@ -48,17 +46,14 @@ def start_relay(spark: SparkSession, source: str, log_path: str, checkpoint: str
                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append every distinct poll of both feeds to the Parquet log at ``log_path``."""
     def land(batch: DataFrame, writer: str, number: int) -> None:
-        final, files = hadoop_path(spark, f"{log_path}/_batch={writer}-{number}")
-        if files.exists(final):
+        name = f"_batch={writer}-{number}"
+        if name in names_in(spark, log_path):
             return
         rows = batch.dropDuplicates(["feed", "poll_id"]).withColumn(HOUR, hour_of(F.col("fetched_at")))
         earlier = _logged_hours(batch.sparkSession, log_path, [r[0] for r in rows.select(HOUR).distinct().collect()])
         if earlier is not None:
             rows = rows.join(earlier, ["feed", "poll_id"], "left_anti")
-        draft = f"{log_path}/_draft-{uuid.uuid4().hex}"
-        rows.select(*RELAY_COLUMNS, HOUR).hint("rebalance", F.col(HOUR)).write.partitionBy(HOUR).parquet(draft)
-        if not files.rename(hadoop_path(spark, draft)[0], final):
-            raise OSError(f"{final.toString()} could not be published")
+        publish_folder(rows.select(*RELAY_COLUMNS, HOUR).hint("rebalance", F.col(HOUR)), log_path, name, HOUR)
 
     # readers can start before the first poll
     root, files = hadoop_path(spark, log_path)
