@@ -290,15 +290,13 @@ Handler = Callable[[DataFrame, str, int], None]
 
 
 def start_batches(stream: DataFrame, handle: Handler, name: str, checkpoint: str, available_now: bool, trigger: str) -> StreamingQuery:
-    """Start a stream that hands on its micro-batches, each computed once, with the stream's own id and the batch's number."""
-    def once(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            if not batch.isEmpty():
-                handle(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint, number)
-        finally:
-            batch.unpersist()
+    """Start a stream that hands on its micro-batches with the stream's own id and the batch's number.
+
+    A batch is computed anew for every action on it: handlers persist what they use twice.
+    """
+    def identified(batch: DataFrame, number: int) -> None:
+        handle(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint, number)
 
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(once)
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(identified)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -49,11 +49,15 @@ def start_relay(spark: SparkSession, source: str, log_path: str, checkpoint: str
         name = f"_batch={writer}-{number}"
         if name in names_in(spark, log_path):
             return
-        rows = batch.dropDuplicates(["feed", "poll_id"]).withColumn(HOUR, hour_of(F.col("fetched_at")))
-        earlier = _logged_hours(batch.sparkSession, log_path, [r[0] for r in rows.select(HOUR).distinct().collect()])
-        if earlier is not None:
-            rows = rows.join(earlier, ["feed", "poll_id"], "left_anti")
-        publish_folder(rows.select(*RELAY_COLUMNS, HOUR).hint("rebalance", F.col(HOUR)), log_path, name, HOUR)
+        rows = batch.dropDuplicates(["feed", "poll_id"]).withColumn(HOUR, hour_of(F.col("fetched_at"))).persist()
+        try:
+            new = rows.select(*RELAY_COLUMNS, HOUR)
+            earlier = _logged_hours(batch.sparkSession, log_path, [r[0] for r in rows.select(HOUR).distinct().collect()])
+            if earlier is not None:
+                new = new.join(earlier, ["feed", "poll_id"], "left_anti")
+            publish_folder(new.hint("rebalance", F.col(HOUR)), log_path, name, HOUR)
+        finally:
+            rows.unpersist()
 
     # readers can start before the first poll
     root, files = hadoop_path(spark, log_path)
