@@ -100,15 +100,21 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 }
 
 
+_MARGIN = r"[\s*#/;-]*"  # what may precede a line in a comment
+
+
 def normalise(text: Column) -> Column:
     """Canonical form of a licence text.
 
-    Lower case; without title lines such as "MIT License", lines that only
-    state a copyright and numbers of list items; words separated by single
+    Lower case; without titles such as "MIT License" or "The BSD 3-Clause License",
+    copyright notices (which go on in the next line after a comma or "and") and
+    numbers of list items; words separated by single
     spaces; one spelling for words with several, one name for all owners.
     """
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^[\s*#/;-]*(copyright\b(?! notice| holder| owner)|\(c\)|©|all rights reserved).*$", " ")
+    text = F.regexp_replace(text, rf"(?m)^{_MARGIN}(copyright\b(?! notice| holder| owner)|\(c\)|©|all rights reserved)"
+                                  r"(.*(,|&|\band|\bby|\bof)[ \t]*\n)*.*$", " ")
+    text = F.regexp_replace(text, rf"^{_MARGIN}(?!licen[cs]ed|released|distributed|this )([\w.-]+ ){{1,5}}licen[cs]e( \([^)\n]*\))?\s*\n", " ")
     text = F.regexp_replace(text, r"(?m)^[\s*#/;-]*\(?([0-9]{1,2}|[a-z])[.)]\s+", " ")
     text = F.regexp_replace(text, r"(?m)^\s*(the )?[a-z0-9-]+ licen[cs]e( \([a-z0-9-]+\))?\s*$", " ")
     text = F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))

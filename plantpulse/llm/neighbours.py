@@ -24,7 +24,8 @@ from plantpulse.session import ship_package
 CURVES = 4
 DIMENSIONS, BITS = 6, 10  # of the projected vectors: 60 bits of curve position
 WINDOW_ROWS = 4096
-MOST_WINDOWS = 1024  # windows grow beyond WINDOW_ROWS when there would be more of them
+MOST_WINDOWS = 1024
+BLOCK_WINDOWS = 4  # a window with more rows than so many should have is searched in blocks
 SAMPLE = 64  # queries whose true neighbours set how many windows to search
 RECALL = 0.97
 
@@ -61,7 +62,8 @@ class Curves:
     """Projections of vectors whose norm is ``norm`` at most, and where each curve's windows begin.
 
     For the largest inner product to mean the smallest distance, stored vectors
-    get one more coordinate that lifts all of them to the same norm.
+    get one more coordinate that lifts all of them to the same norm. The few
+    vectors that are longer have no place: they lie in every window.
     """
 
     norm: float
@@ -97,13 +99,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _placed(vectors: DataFrame, curves: Curves, stored: bool, windows: bool) -> DataFrame:
-    """Add ``place``: position, or number of the window, on each curve."""
+    """Add ``place``: position, or number of the window, on each curve; empty for stored vectors that lie in all."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (curves.windows if windows else curves.places)(_matrix(batch.column(1)), stored) if len(batch) else []
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(list(found), pa.list_(pa.int64()))], ["id", "vector", "place"])
+            if len(batch):
+                vectors = _matrix(batch.column(1))
+                found = list((curves.windows if windows else curves.places)(vectors, stored))
+                for i in np.flatnonzero((vectors ** 2).sum(axis=1) > curves.norm ** 2 * (1 + 1e-9)) if stored else []:
+                    found[i] = found[i][:0]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], ["id", "vector", "place"])
 
     return vectors.mapInArrow(add, "id long, vector array<double>, place array<long>")
 
@@ -141,7 +146,7 @@ def _reach(stored: DataFrame, queries: DataFrame, k: int, recall: float) -> int:
     if not sample:
         return 0
     place = {q["id"]: np.array(q["place"]) for q in sample}
-    far = [int(np.abs(np.array(r["place"]) - place[r["query"]]).min()) for r in _true_neighbours(stored, sample, k).collect()]
+    far = [int(np.abs(np.array(r["place"]) - place[r["query"]]).min()) if r["place"] else 0 for r in _true_neighbours(stored, sample, k).collect()]
     return int(np.quantile(far, recall, method="higher")) if far else 0
 
 
@@ -199,12 +204,14 @@ def _merged(k: int) -> object:
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_id", vector: str = "embedding",
-            curves: int = CURVES, recall: float = RECALL) -> DataFrame:
+            curves: int = CURVES, recall: float = RECALL, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query: (query_id, rank, vec_id, score).
 
     ``is_query`` marks the queries among the rows; a query is not its own
     neighbour. The search is as wide as a sample of queries needs to reach the
-    recall; vectors without any structure take a search of nearly all rows.
+    recall; vectors without any structure take a search of nearly all rows. Rows
+    are compared in windows of about ``window_rows`` rows of a curve; fuller ones, as
+    around many vectors that nearly agree, are searched block by block.
     Rows whose key or vector is null, whose vector is zero, holds null, NaN or
     infinity, or differs in length from most, take no part. Ties go to the
     smaller key. Keys that repeat count once as a neighbour.
@@ -216,7 +223,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
     rows = rows.filter(F.col("id").isNotNull() & finite).withColumn("norm", F.sqrt(squares)).filter("norm > 0")
-    common = rows.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("norm")) \
+    common = rows.groupBy(F.size("vector").alias("size")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("norm").alias("norm"),
+        F.percentile_approx("norm", 1 - 1 / MOST_WINDOWS, 10 * MOST_WINDOWS).alias("usual")) \
         .orderBy(F.desc("n"), "size").first()
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -224,25 +233,36 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     # Of equal vectors only the first k + 1 can be among the k neighbours of anything.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     distinct = rows.select("id", "vector").withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy")
-    drawn = Curves.draw(common["size"], common["norm"], curves)
-    windows = int(min(MOST_WINDOWS, -(-common["n"] // WINDOW_ROWS)))
+    # One vector of a thousand times the usual length would leave all others in one cell.
+    drawn = Curves.draw(common["size"], min(common["norm"], 2 * common["usual"]), curves)
+    windows = int(min(MOST_WINDOWS, -(-common["n"] // window_rows)))
     shares = [i / windows for i in range(1, windows)]
     bounds = [np.zeros(0, np.int64)] * curves
     if shares:
         places = _placed(distinct, drawn, True, False)
-        found = places.agg(*[F.percentile_approx(F.col("place")[c], shares, 10 * MOST_WINDOWS) for c in range(curves)]).first()
+        found = places.agg(*[F.percentile_approx(F.get("place", F.lit(c)), shares, 10 * MOST_WINDOWS) for c in range(curves)]).first()
         bounds = [np.array(b) for b in found]
     drawn = Curves(drawn.norm, drawn.axes, drawn.shifts, tuple(bounds))
     stored = materialise(_placed(distinct, drawn, True, True), "curve-windows")
     queries = materialise(_placed(rows.filter("asks").select("id", "vector"), drawn, False, True), "curve-queries")
     reach = _reach(stored, queries, k, recall)
     near = F.sequence(F.greatest(F.col("window") - reach, F.lit(0)), F.least(F.col("window") + reach, F.lit(windows - 1)))
-    sides = stored.select("id", "vector", F.posexplode("place").alias("curve", "window")) \
-        .select("curve", "window", F.lit(0).alias("side"), "id", "vector")
+    everywhere = stored.filter(F.size("place") == 0).select(
+        "id", "vector", F.lit(0).alias("curve"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(windows - 1).cast("long"))).alias("window"))
+    sides = stored.select("id", "vector", F.posexplode("place").alias("curve", "window")).unionByName(everywhere)
     asked = queries.select("id", "vector", F.posexplode("place").alias("curve", "window")) \
-        .select("curve", F.explode(near).alias("window"), F.lit(1).alias("side"), "id", "vector")
+        .select("id", "vector", "curve", F.explode(near).alias("window"))
     if reach >= windows - 1:  # the first curve alone covers all rows
         sides, asked = sides.filter("curve = 0"), asked.filter("curve = 0")
+    # Blocks of a window are numbered from window * 2^20; each query goes to all of them.
+    most = BLOCK_WINDOWS * max(window_rows, common["n"] // windows)
+    full = materialise(sides.groupBy("curve", "window").agg(F.ceil(F.count(F.lit(1)) / most).alias("blocks")).filter("blocks > 1"),
+                       "full-windows")
+    blocks, first = F.coalesce("blocks", F.lit(1)), F.col("window") * (1 << 20)
+    sides = sides.join(full, ["curve", "window"], "left").select(
+        "curve", (first + F.pmod(F.xxhash64("id"), blocks)).alias("window"), F.lit(0).alias("side"), "id", "vector")
+    asked = asked.join(full, ["curve", "window"], "left").select(
+        "curve", F.explode(F.sequence(first, first + blocks - 1)).alias("window"), F.lit(1).alias("side"), "id", "vector")
     compared = sides.unionByName(asked).repartition("curve", "window").sortWithinPartitions("curve", "window", "side") \
         .mapInArrow(_search(k), "query_id long, ids array<long>, scores array<double>")
     return compared.groupBy("query_id").applyInArrow(_merged(k), "query_id long, rank int, vec_id long, score double")

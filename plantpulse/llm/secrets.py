@@ -30,8 +30,9 @@ CLASSES = [("random_hex", re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0),
            ("random_base64", re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), 3.7)]
 
 # Strings that look random and are no secrets: UUIDs, dates and times, digests that name their algorithm.
-ALLOWED = [r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9_-]+", r"(md5|sha1|sha256|sha512)-.*",
-           r".*(EXAMPLE|example).*"]
+ALLOWED = [r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[0-9_-]+", r"(md5|sha1|sha256|sha512)-.*"]
+# Keys in documentation have the word inside; in a name before a key it stands apart or in a short word.
+_SAMPLE_KEY = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9]{16})[A-Za-z0-9]*(EXAMPLE|example)")
 
 
 def entropy_windows(text: str, window: int, least: float) -> Iterator[tuple[int, int]]:
@@ -87,7 +88,7 @@ def random_strings(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]
         for kind, run, least in CLASSES:
             parts = [(r.start() + a, r.start() + b) for r in run.finditer(text, m.start(), m.end())
                      if any(c.isdigit() for c in r[0]) and not allowed.fullmatch(r[0]) for a, b in entropy_windows(r[0], WINDOW, least)]
-            parts = [(a, b) for a, b in parts if not any(c <= a and b <= d for c, d in narrower)]
+            parts = [(a, b) for a, b in parts if not any(c <= a and b <= d for c, d in narrower) and not _SAMPLE_KEY.search(text[a:b])]
             found += [(a, KINDS.index(kind), b) for a, b in parts]
             narrower += parts
     return found

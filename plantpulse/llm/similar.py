@@ -9,9 +9,10 @@ all pairs:
    meet in its bucket.
 2. A bucket that is still large is split again on further sampled tokens, so
    a passage that many texts share does not bring them all together.
-3. Sets that meet in a small bucket are compared by sketch. Every run misses a
-   link with a chance of about 1 - similarity, so the runs together find all
-   but a share of ``(1 - similarity) ** runs``.
+3. Sets that meet in a small bucket are compared by sketch. A run misses a link
+   with a chance of about 1 - similarity. Splits add little to it, because each
+   set goes on by two tokens: similar sets, which have most tokens in common,
+   part for good only if they part on both.
 4. Sets that may be linked form clusters. Inside each, all pairs are compared
    exactly, in blocks; only counts and spanning links leave the comparison.
 """
@@ -38,7 +39,7 @@ SIMILARITY = 0.8
 RECALL = 0.9999999
 SKETCH = 64  # sampled tokens kept of each set
 BUCKET = 128  # a bucket of more sets is split
-DEPTH = 6  # splits at most; sets that still agree then are near copies
+DEPTH = 8  # splits at most; sets that still agree then are near copies
 BLOCK = 400_000  # shingles compared with as many others at a time
 SMALL = 200  # a smaller set counts as one of so many shingles there
 
@@ -110,8 +111,8 @@ def buckets(sets: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
         sizes = materialise(sizes, "bucket-sizes")
         rows = rows.drop("was")
         small.append(rows.join(sizes.filter(F.col("n") <= limit), "bucket").select("bucket", "node"))
-        # A split that leaves more than half of the sets together has met near copies; more splits won't part them.
-        dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") / 2) | F.lit(level == depth))
+        # A split that leaves nearly all sets together has met near copies; more splits won't part them.
+        dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") * 0.9) | F.lit(level == depth))
         alike = rows.join(sizes.filter(dense), "bucket").withColumn("parts", F.ceil(F.col("n") / limit))
         part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
         small.append(alike.filter("node != guide").select(F.xxhash64("bucket", part).alias("bucket"), "node"))
@@ -120,11 +121,9 @@ def buckets(sets: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
         large = sizes.filter((F.col("n") > limit) & ~F.coalesce(dense, F.lit(False)))
         if large.isEmpty():
             break
-        # One more sampled token for each bucket, and a second one for every fourth: what a set loses by a token
-        # that its partner lacks, it regains by another.
+        # Each set goes on by two more tokens: what it loses by one that its partner lacks, it regains by the other.
         draw = [token.format(f"{runs} + pmod(xxhash64(bucket, {i}), {SKETCH - runs})") for i in (1, 2)]
-        paths = f"""if(pmod(bucket, 4) = 0, array(xxhash64(bucket, 1, {draw[0]}), xxhash64(bucket, 2, {draw[1]})),
-                    array(xxhash64(bucket, 1, {draw[0]})))"""
+        paths = f"array(xxhash64(bucket, 1, {draw[0]}), xxhash64(bucket, 2, {draw[1]}))"
         rows = materialise(rows.join(large, "bucket").select("bucket", "node", "n").join(sets, "node")
                            .select("node", F.explode(F.expr(paths)).alias("bucket"), F.col("n").alias("was")), "split-buckets")
     return functools.reduce(DataFrame.unionByName, small)
