@@ -111,8 +111,8 @@ def buckets(sets: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
         sizes = materialise(sizes, "bucket-sizes")
         rows = rows.drop("was")
         small.append(rows.join(sizes.filter(F.col("n") <= limit), "bucket").select("bucket", "node"))
-        # A split that leaves nearly all sets together has met near copies; more splits won't part them.
-        dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") * 0.9) | F.lit(level == depth))
+        # A split that leaves most sets together has met near copies; more splits won't part them.
+        dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") * 0.7) | F.lit(level == depth))
         alike = rows.join(sizes.filter(dense), "bucket").withColumn("parts", F.ceil(F.col("n") / limit))
         part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
         small.append(alike.filter("node != guide").select(F.xxhash64("bucket", part).alias("bucket"), "node"))
