@@ -19,16 +19,17 @@ ISO_DATETIME_T = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:
 ISO_DATETIME_T_OR_SPACE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 
 
-def parse_iso_timestamp(text: Column, allow_space: bool = False) -> Column:
+def parse_iso_timestamp(text: Column, allow_space: bool = False, unset_clock: bool = True) -> Column:
     """Parse ISO-8601 text to a UTC timestamp, NULL when it is not one.
 
     Placeholder "zero dates" sent by machines with an unset clock
     (``0000-00-00T00:00:00`` and the Unix epoch ``1970-01-01T00:00:00``)
-    are treated as missing readings, not as real times.
+    are treated as missing readings, not as real times. Where no machine's clock
+    is involved, ``unset_clock=False`` keeps the epoch.
     """
     pattern = ISO_DATETIME_T_OR_SPACE if allow_space else ISO_DATETIME_T
     parsed = F.when(text.rlike(pattern), text.try_cast("timestamp"))
-    return F.nullif(parsed, F.timestamp_micros(F.lit(0)))
+    return F.nullif(parsed, F.timestamp_micros(F.lit(0))) if unset_clock else parsed
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -66,7 +66,7 @@ def environment_rows(lines: DataFrame) -> DataFrame:
     rows = _with_header(files_ending(lines, "env_data.csv"), plain_fields)
     return rows.select(
         "line_id", "file",
-        parse_iso_timestamp(trim_ws(_field("readtime")), allow_space=True).alias("readtime"),
+        parse_iso_timestamp(trim_ws(_field("readtime")), allow_space=True, unset_clock=False).alias("readtime"),
         decimal_or_null(_field("humidity")).alias("humidity"),
         decimal_or_null(_field("pressure")).alias("pressure"),
         decimal_or_null(_field("temperature")).alias("temperature"),

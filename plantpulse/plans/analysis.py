@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantpulse.operators import align, decode, environment, quality
+from plantpulse.operators import align, decode, environment, quality, wear
 from plantpulse.operators.joins import settled
 from plantpulse.plans.environment import ENV_DATA_SQL, env_data, env_polls
 from plantpulse.plans.machines import machine_polls, readings
@@ -18,6 +18,21 @@ def minute_join(spark: SparkSession, folder: str) -> DataFrame:
     return align.minute_join(readings(spark, folder, ALIGN_INPUT), settled(env_data(spark, folder), "env-data"))
 
 
+def typed_running(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the running filter whose type is one of the known ones."""
+    return running_filter(spark, folder).where(F.col("type").isin(*align.MACHINE_TYPES))
+
+
+def environment_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Amperes that each degree, hectopascal and percent of humidity adds, per machine type."""
+    return wear.environment_effects(typed_running(spark, folder))
+
+
+def machine_drift_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Machines whose daily current departs from what their past and the day's environment explain."""
+    return wear.machine_drift(typed_running(spark, folder))
+
+
 def running_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Minute-aligned readings with current > 0."""
     return align.running(minute_join(spark, folder))

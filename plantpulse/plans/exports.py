@@ -59,7 +59,7 @@ v AS (SELECT line_id, file,
              trim(f[list_position(names, 'temperature')]) AS t FROM d)
 SELECT line_id, file,
        CASE WHEN regexp_full_match(rt, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?')
-                 AND epoch_us(TRY_CAST(CASE WHEN regexp_matches(rt, '(Z|[+-]\d{2}:\d{2})$') THEN rt ELSE rt || '+00:00' END AS TIMESTAMPTZ)) <> 0 THEN TRY_CAST(CASE WHEN regexp_matches(rt, '(Z|[+-]\d{2}:\d{2})$') THEN rt ELSE rt || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS readtime,
+                 THEN TRY_CAST(CASE WHEN regexp_matches(rt, '(Z|[+-]\d{2}:\d{2})$') THEN rt ELSE rt || '+00:00' END AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS readtime,
        CASE WHEN regexp_full_match(h, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(h AS DOUBLE) END AS humidity,
        CASE WHEN regexp_full_match(p, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(p AS DOUBLE) END AS pressure,
        CASE WHEN regexp_full_match(t, '[+-]?(\d+(\.\d*)?|\.\d+)') THEN CAST(t AS DOUBLE) END AS temperature
