@@ -98,9 +98,12 @@ def fit(words: Sequence[np.ndarray], shape: np.ndarray, good: Sequence[bool], st
     row, word = np.repeat(np.arange(len(y)), [len(w) for w in words]), np.concatenate(words)
     bad, seen = np.bincount(word, 1 - y[row], size), np.bincount(word, minlength=size)
     odds = lambda b, n: np.log((b + shrink * (1 - y.mean())) / (n - b + shrink * y.mean()))
-    shape = np.column_stack((shape, _worst(row, odds(bad[word] - (1 - y[row]), seen[word] - 1), len(y))))
+    worst = [np.max(odds(bad[w] - (1 - own), seen[w] - 1), initial=0) for w, own in zip(words, y, strict=True)]
+    shape = np.column_stack((shape, worst))
     scale = 1 / np.sqrt(np.maximum(np.bincount(row, minlength=len(y)), 1))
-    known, word = np.unique(word, return_inverse=True)
+    known, place = np.flatnonzero(seen), np.zeros(size, np.int64)
+    place[known] = np.arange(len(known))
+    word = place[word]
     weights, n = np.zeros(len(known) + SHAPES + 1), len(known)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):

@@ -108,17 +108,18 @@ def buckets(sets: DataFrame, runs: int, limit: int, depth: int) -> DataFrame:
     for level in range(depth + 1):
         sizes = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("was").alias("was"),
                                            F.min_by("node", F.xxhash64("node", "bucket")).alias("guide")).filter("n > 1")
-        sizes = materialise(sizes, "bucket-sizes")
-        rows = rows.drop("was")
-        small.append(rows.join(sizes.filter(F.col("n") <= limit), "bucket").select("bucket", "node"))
         # A split that leaves most sets together has met near copies; more splits won't part them.
         dense = (F.col("n") > limit) & ((F.col("n") > F.col("was") * 0.7) | F.lit(level == depth))
-        alike = rows.join(sizes.filter(dense), "bucket").withColumn("parts", F.ceil(F.col("n") / limit))
-        part = F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))
-        small.append(alike.filter("node != guide").select(F.xxhash64("bucket", part).alias("bucket"), "node"))
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-        small.append(alike.filter("node = guide").select("bucket", "node", every).select(F.xxhash64("bucket", "part").alias("bucket"), "node"))
-        large = sizes.filter((F.col("n") > limit) & ~F.coalesce(dense, F.lit(False)))
+        sizes = materialise(sizes.withColumn("dense", F.coalesce(dense, F.lit(False))), "bucket-sizes")
+        rows = rows.drop("was")
+        # Near copies go to parts by chance, which the bucket's guide links.
+        done = rows.join(sizes.filter((F.col("n") <= limit) | F.col("dense")), "bucket") \
+            .withColumn("parts", F.when(F.col("dense"), F.ceil(F.col("n") / limit)).otherwise(1))
+        part = F.when(F.col("node") == F.col("guide"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)) \
+            .otherwise(F.array(F.pmod(F.xxhash64("node", "bucket"), F.col("parts"))))
+        small.append(materialise(done.select("node", "bucket", F.explode(part).alias("part"))
+                                 .select(F.xxhash64("bucket", "part").alias("bucket"), "node"), "small-buckets"))
+        large = sizes.filter((F.col("n") > limit) & ~F.col("dense"))
         if large.isEmpty():
             break
         # Each set goes on by two more tokens: what it loses by one that its partner lacks, it regains by the other.
