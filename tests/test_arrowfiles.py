@@ -10,6 +10,7 @@ import pytest
 from conftest import rows_of
 from pyspark.sql import functions as F
 
+from plantpulse.plans import environment, streams
 from plantpulse.sources import arrowfiles
 
 SCHEMA = "id long, at timestamp, name string, list array<double>"
@@ -60,3 +61,10 @@ def test_stream_goes_on_after_a_stop(spark, rows, tmp_path):
         stream.writeStream.format("arrow_files").option("checkpointLocation", f"{tmp_path}/_checkpoint").trigger(availableNow=True) \
             .start(f"{tmp_path}/out").awaitTermination()
     assert rows_of(read(spark, f"{tmp_path}/out")) == rows_of(rows)
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_environment_feed(spark, data_dir, size):
+    folder = f"{data_dir}/{size}"
+    got, expected = streams.environment_arrow_feed(spark, folder), environment.decode_environment_payloads(spark, folder)
+    assert got.columns == expected.columns and rows_of(got) == rows_of(expected) and got.count() > 0
