@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from plantpulse.operators import catalog
-from plantpulse.sources.tables import CATALOG_POLLS_SCHEMA
+from plantpulse.plans import environment
+from plantpulse.sources.tables import CATALOG_POLLS_SCHEMA, read_table
 
 
 def t(minute: int) -> dt.datetime:
@@ -49,3 +51,24 @@ def test_list_must_hold_strings_only(spark):
     rows = [(i, t(i), 200, body) for i, body in enumerate(['[1, 2]', '["$API_ROOT/machine/a"] x', '["$API_ROOT/machine/b"]', '[]'])]
     good = catalog.good_fetches(spark.createDataFrame(rows, CATALOG_POLLS_SCHEMA))
     assert sorted(r.sweep_id for r in good.collect()) == [2, 3]
+
+
+def broadcast_columns(df):
+    """Columns that the physical plan gathers on the driver."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    return " ".join(re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan))
+
+
+def test_machine_lists_are_never_broadcast(spark, sf001):
+    """Their files are small however many rows they hold."""
+    assert not re.search("_now|_before|machine", broadcast_columns(environment.catalog_changes(spark, sf001)))
+
+
+def test_poll_lists_are_never_broadcast(spark, sf001):
+    assert not re.search("machine|url", broadcast_columns(environment.sweep_poll_lists(spark, sf001)))
+
+
+def test_lists_are_parsed_in_many_tasks(spark, sf001):
+    """Adaptive execution must not merge partitions whose lists compress to almost nothing."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert read_table(spark, sf001, "catalog_polls").rdd.getNumPartitions() == partitions > 1
