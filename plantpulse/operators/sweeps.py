@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantpulse.operators.catalog import DEFAULT_API_ROOT, catalog_members, good_fetches
+from plantpulse.operators.joins import shuffled
 from plantpulse.operators.sequence import nearest_value
 
 
@@ -17,14 +18,14 @@ def poll_lists(catalog_polls: DataFrame, sweep_pollers: DataFrame, root: str = D
     poller. A machine listed twice keeps its first URL.
     """
     good = good_fetches(catalog_polls).select("sweep_id", F.lit(True).alias("_good"))
-    sweeps = (catalog_polls.select("sweep_id", "fetched_at").join(good, "sweep_id", "left")
-              .join(sweep_pollers.select("sweep_id", "poller_id"), "sweep_id", "left")
+    sweeps = (catalog_polls.select("sweep_id", "fetched_at").join(shuffled(good), "sweep_id", "left")
+              .join(shuffled(sweep_pollers.select("sweep_id", "poller_id")), "sweep_id", "left")
               .withColumn("_poller", F.coalesce(F.col("poller_id").cast("string"), F.lit(""))))
     used = nearest_value(sweeps, "_list", F.when(F.col("_good"), F.struct("fetched_at", "sweep_id")), ["_poller"],
                          ["fetched_at", "sweep_id"], F.date_trunc("hour", "fetched_at"))
     members = catalog_members(catalog_polls, root).groupBy(F.col("sweep_id").alias("list_sweep_id"), "machine_id").agg(
         F.min_by("url", "position").alias("url"))
-    return used.withColumn("list_sweep_id", F.col("_list.sweep_id")).join(members, "list_sweep_id").select(
+    return used.withColumn("list_sweep_id", F.col("_list.sweep_id")).join(shuffled(members), "list_sweep_id").select(
         "sweep_id", "machine_id", "poller_id", "url", "list_sweep_id",
         (F.col("list_sweep_id") != F.col("sweep_id")).alias("is_old"))
 
