@@ -52,6 +52,6 @@ def coverage(polls: DataFrame, lists: DataFrame, catalog_polls: DataFrame, sweep
         F.count_if(F.col("_counts") & F.col("listed") & F.col("polled")).alias("n_polled"),
         F.count_if(F.col("_counts") & F.col("listed") & F.col("read")).alias("n_read"),
         F.count_if(F.col("_counts") & ~F.col("listed")).alias("n_unlisted"))
-    return counts.join(sweep_pollers.select("sweep_id", "poller_id"), "sweep_id", "left").select(
+    return counts.join(shuffled(sweep_pollers.select("sweep_id", "poller_id")), "sweep_id", "left").select(
         "sweep_id", "poller_id", "n_listed", "n_polled", "n_read",
         (F.col("n_listed") - F.col("n_polled")).alias("n_missed"), "n_unlisted")
