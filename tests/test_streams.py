@@ -8,7 +8,7 @@ from plantpulse.operators import keyed, windows
 from plantpulse.operators.alarms import is_alarm
 from plantpulse.plans import analysis, environment, machines, streams, tables
 from plantpulse.session import fresh_dir
-from plantpulse.sources.tables import read_table
+from plantpulse.sources.tables import SCHEMAS, read_table, table_path
 from plantpulse.streaming import collect
 
 from tests.conftest import rows_of
@@ -158,3 +158,19 @@ def test_collected_tables_can_be_read_before_any_poll(spark, sf001, tmp_path):
     assert streams.collect_machine_readings(spark, str(tmp_path)).columns == keyed.MACHINE_DATA_COLUMNS
     assert streams.collect_environment_readings(spark, str(tmp_path)).count() == 0
     assert collect.machine_quarantine(str(tmp_path)).read(spark).count() == 0
+
+
+def test_collected_polls_are_dealt_out_before_they_are_kept(spark, sf001, monkeypatch):
+    """Else a task holds, and later reads, all decoded rows of a file, however large it is."""
+    kept = []
+    monkeypatch.setattr(collect, "_collect", lambda classified, *_: kept.append(classified))
+    collect.write_machine_batch(read_files(spark, sf001, "machine_polls"), "w", 0, "unused")
+    collect.write_env_batch(read_files(spark, sf001, "env_polls"), "w", 0, "unused")
+    for classified in kept:
+        assert "RepartitionByExpression [poll_id" in classified._jdf.queryExecution().optimizedPlan().toString()
+    assert len(kept) == 2
+
+
+def read_files(spark, folder, name):
+    """A table as its files have it, like a stream's batch."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
