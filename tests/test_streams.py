@@ -9,7 +9,7 @@ from plantpulse.operators.alarms import is_alarm
 from plantpulse.plans import analysis, environment, machines, streams, tables
 from plantpulse.session import fresh_dir
 from plantpulse.sources.tables import SCHEMAS, read_table, table_path
-from plantpulse.streaming import collect
+from plantpulse.streaming import aggregates, collect
 
 from tests.conftest import rows_of
 
@@ -174,3 +174,16 @@ def test_collected_polls_are_dealt_out_before_they_are_kept(spark, sf001, monkey
 def read_files(spark, folder, name):
     """A table as its files have it, like a stream's batch."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def test_polls_of_one_file_are_decoded_by_many_tasks(spark, monkeypatch):
+    """Made-up polls that arrive in one partition, as those of a large file do."""
+    parts = []
+    monkeypatch.setattr(aggregates.decode, "accepted_readings", lambda polls, columns: parts.append(polls.rdd.getNumPartitions()))
+    monkeypatch.setattr(aggregates, "land", lambda *_: [])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so few rows would stay together
+    try:
+        aggregates.land_readings(spark.range(100).withColumnRenamed("id", "poll_id").coalesce(1), None, "job", 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert parts == [4]
